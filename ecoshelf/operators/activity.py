@@ -40,6 +40,37 @@ def on_time(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return events.where(F.col("received_at") <= F.col("log_tm") + F.expr(f"INTERVAL {lateness}"))
 
 
+def windowed_counts(events: DataFrame, window: str = "15 minutes", lateness: str = LATENESS) -> DataFrame:
+    """Batch form of the live page counts: on-time events per tumbling window and page."""
+    w = F.window(F.col("log_tm").cast("timestamp"), window)
+    return on_time(events, lateness).groupBy(w.alias("w"), "log_kb").agg(F.count(F.lit(1)).alias("events")).select(
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "log_kb", "events",
+    )
+
+
+def sliding_counts(
+    events: DataFrame, window: str = "15 minutes", slide: str = "5 minutes", lateness: str = LATENESS
+) -> DataFrame:
+    """Batch form of the live sliding activity: on-time events, members and logins per sliding window."""
+    w = F.window(F.col("log_tm").cast("timestamp"), window, slide)
+    return on_time(events, lateness).groupBy(w.alias("w")).agg(
+        F.count(F.lit(1)).alias("events"), F.countDistinct("member_id").alias("members"),
+        F.count_if(F.col("message") == LOGIN).alias("logins"),
+    ).select(
+        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "events", "members", "logins",
+    )
+
+
+def published_events(events: DataFrame, members: DataFrame) -> DataFrame:
+    """Batch form of the enriched feed: events of known members with the member's attributes."""
+    m = members.select(F.col("id").alias("member_id"), "age_nb", "gender_kb", "region_kb")
+    return events.drop("age_nb", "gender_kb", "region_kb").join(m, "member_id").select(
+        "log_id", "log_tm", "member_id", "message", "log_kb", "age_nb", "gender_kb", "region_kb"
+    )
+
+
 def activity_breakdown(events: DataFrame) -> DataFrame:
     age_band = (F.floor(F.col("age_nb") / 10) * 10).cast("int")
     return events.groupBy(

@@ -65,10 +65,11 @@ def title_survivors(raw: DataFrame) -> DataFrame:
     return pick_one(fold_titles(raw), ["source", "title"], ORDER_OF_SURVIVOR)
 
 
-def clean_survivors(survivors: DataFrame) -> DataFrame:
-    """Shop cleaning of upper-cased survivors: id suffix, volume and pack count, cleaned title."""
+def clean_survivors(survivors: DataFrame, keep=()) -> DataFrame:
+    """Shop cleaning of upper-cased survivors: id suffix, volume and pack count, cleaned title (plus ``keep``)."""
     t = F.col("title")
     return survivors.select(
+        *keep,
         "source",
         shop_id(F.col("source"), F.col("id")).alias("id"),
         shop_clean_title(F.col("source"), t).alias("title"),

@@ -66,36 +66,51 @@ def split_queries(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, refused
 
 
-def score_terms(term_sets: DataFrame, catalog: DataFrame, fields=FIELDS, k1=K1, b=B) -> DataFrame:
-    """BM25 score per (qkey, document): the better of the field scores, summed over matching query terms.
-
-    ``term_sets`` has ``qkey`` and ``terms``; returns ``qkey, title, volume, id, score``.
-    """
+def weighted_postings(catalog: DataFrame, fields=FIELDS, k1=K1, b=B) -> DataFrame:
+    """Per (term, field, document): the term's BM25 weight in that field. Depends on the catalog only."""
     post = postings(catalog, fields)
     stats = term_statistics(catalog, fields).select("field", "term", "df", "docs", "avg_len")
-    weighted = post.join(stats, ["field", "term"]).withColumn(
+    return post.join(stats, ["field", "term"]).withColumn(
         "w",
         F.log(1 + (F.col("docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
         * F.col("tf") * (k1 + 1)
         / (F.col("tf") + k1 * (1 - b + b * F.col("len") / F.col("avg_len"))),
     ).select("term", "field", "title", "volume", "id", "w")
+
+
+def score_weighted(term_sets: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Score per (qkey, document): per field the sum of matching term weights, then the better field."""
     wanted = term_sets.select("qkey", F.explode("terms").alias("term")).distinct()
     hits = wanted.join(weighted, "term")
     per_field = hits.groupBy("qkey", "title", "volume", "id", "field").agg(F.sum("w").alias("s"))
     return per_field.groupBy("qkey", "title", "volume", "id").agg(F.max("s").alias("score"))
 
 
+def score_terms(term_sets: DataFrame, catalog: DataFrame, fields=FIELDS, k1=K1, b=B) -> DataFrame:
+    """BM25 score per (qkey, document): the better of the field scores, summed over matching query terms.
+
+    ``term_sets`` has ``qkey`` and ``terms``; returns ``qkey, title, volume, id, score``.
+    """
+    return score_weighted(term_sets, weighted_postings(catalog, fields, k1, b))
+
+
 def top_hits(scored: DataFrame, key: str = "qkey", k: int = TOP_K) -> DataFrame:
     """The ``k`` best rows per key by rounded score, then title and volume; ``row_number`` trims before shuffles."""
     w = Window.partitionBy(key).orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("title"), F.col("volume"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def search_catalog(queries: DataFrame, catalog: DataFrame, k: int = TOP_K) -> tuple[DataFrame, DataFrame]:
-    """The best ``k`` catalog rows of every accepted query, and the refused queries."""
+def search_catalog(
+    queries: DataFrame, catalog: DataFrame | None, k: int = TOP_K, weighted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The best ``k`` catalog rows of every accepted query, and the refused queries.
+
+    ``weighted`` may carry precomputed :func:`weighted_postings` of ``catalog``.
+    """
     accepted, refused = split_queries(queries)
     term_sets = accepted.select("qkey", "terms").dropDuplicates(["qkey"])
-    best = top_hits(score_terms(term_sets, catalog), "qkey", k)
+    weights = weighted if weighted is not None else weighted_postings(catalog)
+    best = top_hits(score_weighted(term_sets, weights), "qkey", k)
     hits = accepted.select("query_id", "qkey").join(best, "qkey").select(
         "query_id", F.col("rank").cast("int"), "title", "volume", "id", "score"
     )
