@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoshelf.operators import catalog as ops
+from ecoshelf.operators import classify
 from ecoshelf.operators.components import connected_components
 from ecoshelf.functions import titles as tt
 from ecoshelf.session import run_dir
@@ -130,3 +131,27 @@ def title_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = connected_components(spark, nodes, edges, run_dir(spark, "title_variant_groups"))
     sizes = labels.groupBy("group_link").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_link").select("link", "group_link", "group_size")
+
+
+def learn_listing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn the product category from titles where naver gives one; predict it for listings without one.
+
+    Labelled naver rows are split by the md5 of their link: a quarter is held out and scored, and the held-out
+    accuracy with the majority label's share is written as a report next to the predictions.
+    """
+    out = run_dir(spark, "learn_listing_category")
+    wide = read_table(spark, tables_dir, "listings_wide")
+    labelled = wide.where((F.col("source") == "naver") & F.col("category3").isNotNull()).select(
+        "link", "title", F.col("category3").alias("label")
+    )
+    train = labelled.where(~classify.held_out(F.col("link")))
+    test = labelled.where(classify.held_out(F.col("link")))
+    model = classify.fit_category_model(train)
+    classify.evaluate(model, test).write.parquet(f"{out}/report")
+    unlabelled = wide.where((F.col("source") == "naver") & F.col("category3").isNull()).select(
+        "source", "link", "title"
+    ).unionByName(read_table(spark, tables_dir, "listings_narrow").select(F.lit("ssg").alias("source"), "link", "title"))
+    targets = unlabelled.where(F.col("title").isNotNull()).groupBy("source", "link").agg(F.min("title").alias("title"))
+    predicted = classify.predict_category(model, targets).select("source", "link", "predicted")
+    predicted.write.parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")

@@ -112,3 +112,34 @@ def test_daily_points_add_up_to_totals(spark, sf001):
     daily = jobs.daily_points(spark, sf001).groupBy("user_nb").agg(F.sum("ecopoint").alias("s"))
     totals = jobs.total_points(spark, sf001)
     assert daily.join(totals, "user_nb").where(F.col("s") != F.col("total_points")).count() == 0
+
+
+def test_member_page_report_matches_its_parts(spark, sf001):
+    report = {r.id: r for r in jobs.member_page_report(spark, sf001).collect()}
+    summary = {r.id: r for r in jobs.member_summary(spark, sf001).collect()}
+    assert report.keys() == summary.keys()
+    recent, daily = {}, {}
+    for r in jobs.recent_points(spark, sf001).collect():
+        recent.setdefault(r.user_nb, []).append((r.rank, r.row_id, r.save_time, r.point_amt))
+    for r in jobs.daily_points(spark, sf001).collect():
+        daily.setdefault(r.user_nb, []).append((r.time, r.ecopoint))
+    for member_id, row in report.items():
+        s = summary[member_id]
+        assert (row.total_points, row.grade, row.temperature) == (s.total_points, s.grade, s.temperature)
+        assert [(x.row_id, x.save_time, x.point_amt) for x in row.recent] == [
+            x[1:] for x in sorted(recent.get(member_id, []))]
+        assert [(x.time, x.ecopoint) for x in row.daily] == sorted(daily.get(member_id, []))
+
+
+def test_points_quantiles_within_bound(spark, sf001):
+    import math
+
+    totals = {}
+    for r in jobs.member_summary(spark, sf001).where(F.col("total_points").isNotNull()).collect():
+        totals.setdefault(r.region_kb, []).append(r.total_points)
+    for r in jobs.approx_points_quantiles(spark, sf001).collect():
+        values = sorted(totals[r.region_kb])
+        assert r.members == len(values)
+        for q, est in ((0.5, r.p50), (0.9, r.p90)):
+            positions = [i + 1 for i, v in enumerate(values) if v == est]
+            assert positions and min(abs(p - math.ceil(q * len(values))) for p in positions) <= max(1, 0.01 * len(values))
