@@ -1,6 +1,6 @@
 """Activity reports over parsed log events: breakdowns, trailing ranges, sessions and engagement.
 
-Events come from :func:`ecoshelf.sources.activity.parse_lines` and ``first_deliveries``. A heavy member writes a
+Events come from :func:`ecoshelf.sources.activity.first_deliveries`. A heavy member writes a
 tenth of all lines, so per-member orderings (sessions) work in (member, day) windows and stitch days together from a
 small per-day table, instead of one window over each member's whole history.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecoshelf.operators.sequence import running_sum
-from ecoshelf.sources.activity import EVENT_COLUMNS, LOGIN, first_deliveries, format_line, parse_lines
+from ecoshelf.sources.activity import EVENT_COLUMNS, LOGIN, first_deliveries, format_line, rejected
 
 LATENESS = "10 minutes"
 SESSION_GAP_SECONDS = 30 * 60
@@ -19,12 +19,11 @@ SESSION_GAP_SECONDS = 30 * 60
 
 def parsed_events(logs: DataFrame) -> DataFrame:
     """Valid events, identical lines once (smallest ``log_id``); keeps ``deliveries`` and ``line``."""
-    parsed = parse_lines(logs)
-    return first_deliveries(parsed.where(F.col("reason").isNull()))
+    return first_deliveries(logs)
 
 
 def rejected_lines(logs: DataFrame) -> DataFrame:
-    return parse_lines(logs).where(F.col("reason").isNotNull()).select("log_id", "received_at", "line", "reason")
+    return rejected(logs)
 
 
 def events_table(logs: DataFrame) -> DataFrame:

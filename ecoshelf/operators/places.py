@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ecoshelf.functions import geo
 from ecoshelf.operators.dedupe import pick_one
-from ecoshelf.operators.joins import broadcast_if_small
+from ecoshelf.operators.joins import broadcast_if_small, spread
 
 KINDS = ("zerowasteshop", "recyclebox")
 
@@ -111,7 +111,7 @@ def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT
     ).drop("lat", "lng")
     cell_lat, cell_lng = probe_cell(F.col("lat"), F.col("lng"), km)
     located = resolved.select("probe_id", "user_nb", "lat", "lng", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng"))
-    pairs = located.join(broadcast_if_small(cells), ["cell_lat", "cell_lng"])
+    pairs = spread(located, "probe_id").join(broadcast_if_small(cells), ["cell_lat", "cell_lng"])
     angle = geo.central_angle(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
     return (
         pairs.withColumn("_angle", angle)

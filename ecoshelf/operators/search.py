@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecoshelf.functions.text import normalized_keyword, query_terms, tokens
+from ecoshelf.operators.joins import broadcast_if_small, spread
 
 FIELDS = ("title", "volume")
 K1 = 1.2
@@ -21,16 +22,26 @@ TOP_K = 30
 SCORE_DIGITS = 6
 
 
-def postings(catalog: DataFrame, fields=FIELDS) -> DataFrame:
-    """One row per (field, term, document) with the term's count and the field's token count."""
+def catalog_documents(catalog: DataFrame) -> DataFrame:
+    """Catalog rows with ``doc``, a numeric id increasing in (title, volume) order.
+
+    Ids come from a range-partitioned sort, so they are assigned in parallel; equal ids order equal to the rows'
+    (title, volume), which lets ranking break ties on one number. Write the result before using it twice.
+    """
+    return catalog.select("title", "volume", "id").orderBy("title", "volume").withColumn(
+        "doc", F.monotonically_increasing_id()
+    )
+
+
+def postings(docs: DataFrame, fields=FIELDS) -> DataFrame:
+    """One row per (field, term, doc) with the term's count and the field's token count."""
     parts = []
     for f in fields:
         toks = tokens(F.col(f))
-        docs = catalog.select("title", "volume", "id", F.lit(f).alias("field"), toks.alias("_toks"))
-        exploded = docs.select("title", "volume", "id", "field", F.size("_toks").alias("len"),
-                               F.explode("_toks").alias("term"))
-        parts.append(exploded.groupBy("field", "term", "title", "volume", "id", "len").agg(
-            F.count(F.lit(1)).alias("tf")))
+        exploded = docs.select(
+            "doc", F.lit(f).alias("field"), F.size(toks).alias("len"), F.explode(toks).alias("term")
+        )
+        parts.append(exploded.groupBy("field", "term", "doc", "len").agg(F.count(F.lit(1)).alias("tf")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -48,9 +59,13 @@ def field_lengths(catalog: DataFrame, fields=FIELDS) -> DataFrame:
     return allf.groupBy("field").agg(F.count(F.lit(1)).alias("docs"), F.avg("len").alias("avg_len"))
 
 
+def _with_doc(catalog: DataFrame) -> DataFrame:
+    return catalog if "doc" in catalog.columns else catalog.withColumn("doc", F.monotonically_increasing_id())
+
+
 def term_statistics(catalog: DataFrame, fields=FIELDS) -> DataFrame:
     """Per (field, term): document frequency, total term frequency, catalog rows and mean field length."""
-    per_term = postings(catalog, fields).groupBy("field", "term").agg(
+    per_term = postings(_with_doc(catalog), fields).groupBy("field", "term").agg(
         F.count(F.lit(1)).alias("df"), F.sum("tf").alias("tf")
     )
     return per_term.join(F.broadcast(field_lengths(catalog, fields)), "field").select(
@@ -66,52 +81,51 @@ def split_queries(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, refused
 
 
-def weighted_postings(catalog: DataFrame, fields=FIELDS, k1=K1, b=B) -> DataFrame:
-    """Per (term, field, document): the term's BM25 weight in that field. Depends on the catalog only."""
-    post = postings(catalog, fields)
-    stats = term_statistics(catalog, fields).select("field", "term", "df", "docs", "avg_len")
+def weighted_postings(docs: DataFrame, fields=FIELDS, k1=K1, b=B) -> DataFrame:
+    """Per (term, field, doc): the term's BM25 weight in that field. Depends on the catalog only."""
+    post = postings(docs, fields)
+    per_term = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    stats = per_term.join(F.broadcast(field_lengths(docs, fields)), "field")
     return post.join(stats, ["field", "term"]).withColumn(
         "w",
         F.log(1 + (F.col("docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
         * F.col("tf") * (k1 + 1)
         / (F.col("tf") + k1 * (1 - b + b * F.col("len") / F.col("avg_len"))),
-    ).select("term", "field", "title", "volume", "id", "w")
-
+    ).select("term", "field", "doc", "w")
 
-def score_weighted(term_sets: DataFrame, weighted: DataFrame) -> DataFrame:
-    """Score per (qkey, document): per field the sum of matching term weights, then the better field."""
-    wanted = term_sets.select("qkey", F.explode("terms").alias("term")).distinct()
-    hits = wanted.join(weighted, "term")
-    per_field = hits.groupBy("qkey", "title", "volume", "id", "field").agg(F.sum("w").alias("s"))
-    return per_field.groupBy("qkey", "title", "volume", "id").agg(F.max("s").alias("score"))
 
+def score_weighted(term_sets: DataFrame, weighted: DataFrame, fields=FIELDS) -> DataFrame:
+    """Score per (qkey, doc): per field the sum of matching term weights, then the better field.
 
-def score_terms(term_sets: DataFrame, catalog: DataFrame, fields=FIELDS, k1=K1, b=B) -> DataFrame:
-    """BM25 score per (qkey, document): the better of the field scores, summed over matching query terms.
-
-    ``term_sets`` has ``qkey`` and ``terms``; returns ``qkey, title, volume, id, score``.
+    Both field sums come out of one aggregation keyed by numbers and the query key.
     """
-    return score_weighted(term_sets, weighted_postings(catalog, fields, k1, b))
+    wanted = term_sets.select("qkey", F.explode("terms").alias("term")).distinct()
+    hits = spread(weighted).join(broadcast_if_small(wanted), "term")
+    sums = [F.sum(F.when(F.col("field") == f, F.col("w"))).alias(f"_s_{f}") for f in fields]
+    per_doc = hits.groupBy("qkey", "doc").agg(*sums)
+    return per_doc.select("qkey", "doc", F.greatest(*[F.col(f"_s_{f}") for f in fields]).alias("score"))
 
 
 def top_hits(scored: DataFrame, key: str = "qkey", k: int = TOP_K) -> DataFrame:
-    """The ``k`` best rows per key by rounded score, then title and volume; ``row_number`` trims before shuffles."""
-    w = Window.partitionBy(key).orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("title"), F.col("volume"))
+    """The ``k`` best docs per key by rounded score, ties by doc order (title, volume); trimmed before shuffles."""
+    w = Window.partitionBy(key).orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("doc"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def search_catalog(
-    queries: DataFrame, catalog: DataFrame | None, k: int = TOP_K, weighted: DataFrame | None = None
+    queries: DataFrame, docs: DataFrame, k: int = TOP_K, weighted: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The best ``k`` catalog rows of every accepted query, and the refused queries.
 
-    ``weighted`` may carry precomputed :func:`weighted_postings` of ``catalog``.
+    ``docs`` comes from :func:`catalog_documents` (written once); ``weighted`` may carry its precomputed
+    :func:`weighted_postings`. Catalog columns are fetched only for the final top ``k`` rows.
     """
     accepted, refused = split_queries(queries)
     term_sets = accepted.select("qkey", "terms").dropDuplicates(["qkey"])
-    weights = weighted if weighted is not None else weighted_postings(catalog)
+    weights = weighted if weighted is not None else weighted_postings(docs)
     best = top_hits(score_weighted(term_sets, weights), "qkey", k)
-    hits = accepted.select("query_id", "qkey").join(best, "qkey").select(
+    named = best.join(docs.select("doc", "title", "volume", "id"), "doc")
+    hits = accepted.select("query_id", "qkey").join(named, "qkey").select(
         "query_id", F.col("rank").cast("int"), "title", "volume", "id", "score"
     )
     return hits, refused
@@ -119,7 +133,7 @@ def search_catalog(
 
 def zero_hit_keywords(queries: DataFrame, catalog: DataFrame, fields=FIELDS) -> DataFrame:
     """Stored keywords with tokens that match no catalog row, with their volume and users."""
-    vocabulary = postings(catalog, fields).select("term").distinct()
+    vocabulary = postings(_with_doc(catalog), fields).select("term").distinct()
     keyed = queries.withColumn("_terms", query_terms(F.col("keyword"))).where(F.size("_terms") > 0)
     per_keyword = keyed.groupBy("keyword").agg(
         F.first("_terms").alias("_terms"), F.count(F.lit(1)).alias("queries"),

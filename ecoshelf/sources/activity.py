@@ -18,6 +18,12 @@ NONE_TEXT = "None"
 
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)$"
+# A whole valid line in one pattern: time, member, message, handler, page, the same member again, age, gender,
+# region; single spaces between the ten tokens.
+LINE_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})? "
+    r"(-?(?:0|[1-9][0-9]*)) (?:menu_log|login_log) [^ ]* [^ ]* \1 (?:None|-?(?:0|[1-9][0-9]*)) [^ ]* [^ ]*$"
+)
 
 EVENT_COLUMNS = (
     "log_id", "received_at", "log_tm", "member_id", "message", "funcName", "log_kb", "age_nb", "gender_kb",
@@ -29,8 +35,46 @@ def _none_to_null(c: Column) -> Column:
     return F.when(c != NONE_TEXT, c)
 
 
+def token(line: Column, i: int) -> Column:
+    """The ``i``-th (0-based) space-separated token of a line known to have ten tokens."""
+    return F.substring_index(F.substring_index(line, " ", i + 1), " ", -1)
+
+
+def line_is_valid(line: Column) -> Column:
+    """One pattern match plus three casts: the line shape, a real calendar time, and numbers that fit."""
+    time_ok = F.substring_index(line, " ", 2).try_cast("timestamp_ntz").isNotNull()
+    member_ok = token(line, 2).try_cast("long").isNotNull()
+    age = token(line, 7)
+    age_ok = (age == NONE_TEXT) | age.try_cast("int").isNotNull()
+    return F.coalesce(line.rlike(LINE_PATTERN) & time_ok & member_ok & age_ok, F.lit(False))
+
+
+def typed_fields(line: Column) -> list[Column]:
+    """The typed event columns of a valid line."""
+    age = token(line, 7)
+    return [
+        F.substring_index(line, " ", 2).try_cast("timestamp_ntz").alias("log_tm"),
+        token(line, 2).try_cast("long").alias("member_id"),
+        token(line, 3).alias("message"),
+        token(line, 4).alias("funcName"),
+        token(line, 5).alias("log_kb"),
+        F.when(age != NONE_TEXT, age.try_cast("int")).alias("age_nb"),
+        _none_to_null(token(line, 8)).alias("gender_kb"),
+        _none_to_null(token(line, 9)).alias("region_kb"),
+    ]
+
+
+def valid_events(logs: DataFrame) -> DataFrame:
+    """Typed events of the valid lines (every delivery, copies included)."""
+    line = F.col("line")
+    return logs.where(line_is_valid(line)).select(*logs.columns, *typed_fields(line))
+
+
 def parse_lines(logs: DataFrame) -> DataFrame:
-    """Add the typed event columns and ``reason`` (null for a valid line) to rows holding ``line``."""
+    """Add the typed event columns and ``reason`` (null for a valid line) to rows holding ``line``.
+
+    Meant for explaining rejects; :func:`valid_events` is the fast path for valid lines.
+    """
     staged = logs.withColumn("_t", F.split(F.col("line"), " ", -1))
     t = F.col("_t")
     time_text = F.concat_ws(" ", F.get(t, 0), F.get(t, 1))
@@ -60,20 +104,25 @@ def parse_lines(logs: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(valid: DataFrame) -> DataFrame:
-    """One event per distinct line: the delivery with the smallest ``log_id`` (and its arrival time).
+def rejected(logs: DataFrame) -> DataFrame:
+    """Invalid lines with the first rule they break."""
+    invalid = logs.where(~line_is_valid(F.col("line")))
+    return parse_lines(invalid).select("log_id", "received_at", "line", F.coalesce("reason", F.lit("other")).alias("reason"))
+
+
+def first_deliveries(logs: DataFrame) -> DataFrame:
+    """One event per distinct valid line: the delivery with the smallest ``log_id`` (and its arrival time).
 
-    A minimum aggregate per line, so repeated deliveries are merged in the map tasks.
+    Identical lines parse identically, so copies are merged on the raw line first (a minimum aggregate that
+    combines in the map tasks) and only the distinct lines are parsed.
     """
-    payload = [c for c in EVENT_COLUMNS if c not in ("log_id", "received_at")]
-    first = valid.groupBy("line").agg(
-        F.min(F.struct("log_id", "received_at")).alias("_first"),
-        *[F.first(c).alias(c) for c in payload],
-        F.count(F.lit(1)).alias("deliveries"),
+    first = logs.groupBy("line").agg(
+        F.min(F.struct("log_id", "received_at")).alias("_first"), F.count(F.lit(1)).alias("deliveries")
     )
-    return first.select(
-        F.col("_first.log_id").alias("log_id"), F.col("_first.received_at").alias("received_at"), *payload,
-        "deliveries", "line",
+    line = F.col("line")
+    return first.where(line_is_valid(line)).select(
+        F.col("_first.log_id").alias("log_id"), F.col("_first.received_at").alias("received_at"),
+        *typed_fields(line), "deliveries", "line",
     )
 
 

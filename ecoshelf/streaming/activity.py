@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ecoshelf.operators.joins import broadcast_if_small
 from ecoshelf.session import run_dir
-from ecoshelf.sources.activity import LOGIN, first_deliveries, format_line, parse_lines
+from ecoshelf.sources.activity import LOGIN, first_deliveries, format_line, rejected, valid_events
 from ecoshelf.sources.tables import read_table, stream_path, stream_table
 from ecoshelf.streaming.sinks import BATCH, latest_per_key, read_sink, run_until_caught_up, write_batch
 
@@ -32,7 +32,7 @@ def _log_stream(spark: SparkSession, tables_dir: str, source: str | None, max_fi
 
 def live_events(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """On-time valid events of a line stream, copies dropped, with ``event_ts`` for watermarking."""
-    parsed = parse_lines(lines).where(F.col("reason").isNull())
+    parsed = valid_events(lines)
     on_time = parsed.where(F.col("received_at") <= F.col("log_tm") + F.expr(f"INTERVAL {lateness}"))
     stamped = on_time.withColumn("event_ts", F.col("log_tm").cast("timestamp"))
     return stamped.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["line"])
@@ -118,10 +118,8 @@ def publish_activity(
     events_path, archive_path, rejects_path = f"{out}/events", f"{out}/archive", f"{out}/rejects"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        write_batch(parsed.where(F.col("reason").isNotNull()).select("log_id", "line", "reason"), rejects_path,
-                    batch_id)
-        firsts = first_deliveries(parsed.where(F.col("reason").isNull())).withColumn("day", F.to_date("log_tm"))
+        write_batch(rejected(batch).select("log_id", "line", "reason"), rejects_path, batch_id)
+        firsts = first_deliveries(batch).withColumn("day", F.to_date("log_tm"))
         previous = read_sink(spark, events_path)
         if previous is not None:
             days = [r.day for r in firsts.select("day").distinct().collect()]

@@ -18,6 +18,7 @@ from ecoshelf.functions import titles as tt
 from ecoshelf.operators import catalog as cat
 from ecoshelf.operators import search as srch
 from ecoshelf.plans.catalog import build_catalog
+from ecoshelf.plans.search import prepare_index
 from ecoshelf.session import run_dir
 from ecoshelf.sources import listings as io
 from ecoshelf.sources.tables import stream_path, stream_table
@@ -63,14 +64,15 @@ def streaming_search(
     weighted = read_sink(spark, f"{out}/weighted_postings")
     if weighted is None:
         # First start: fix the catalog for the whole run; a restart reuses it.
-        srch.weighted_postings(build_catalog(spark, tables_dir)).write.parquet(f"{out}/weighted_postings")
-        weighted = spark.read.parquet(f"{out}/weighted_postings")
+        docs, weighted = prepare_index(spark, build_catalog(spark, tables_dir), out)
+    else:
+        docs = spark.read.parquet(f"{out}/docs")
     queries = stream_table(spark, source or stream_path(tables_dir, "search_queries"), "search_queries",
                            max_files_per_trigger)
     hits_path, refused_path = f"{out}/hits", f"{out}/refused"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        hits, refused = srch.search_catalog(batch, None, k, weighted)
+        hits, refused = srch.search_catalog(batch, docs, k, weighted)
         write_batch(hits, hits_path, batch_id)
         write_batch(refused, refused_path, batch_id)
 

@@ -45,7 +45,7 @@ def test_hand_worked_searches(spark):
     queries = spark.createDataFrame(
         [(1, "맑은샘"), (2, "500ml"), (3, "탄산수 2l"), (4, "맑은"), (5, ""), (6, None)], "query_id long, keyword string"
     )
-    hits, refused = ops.search_catalog(queries, catalog)
+    hits, refused = ops.search_catalog(queries, ops.catalog_documents(catalog))
     found = {}
     for r in hits.collect():
         found.setdefault(r.query_id, set()).add(r.id)
