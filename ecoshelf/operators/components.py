@@ -4,8 +4,8 @@ Nodes (for example product links) are joined through shared keys (for example a
 The graph is never expanded into node pairs: every round sends each node's label to its keys and back, taking the
 minimum, then jumps pointers (a node takes its label's label), which shortens long chains to logarithmic depth.
 Minimum aggregates combine in the map tasks, so a key shared by a third of all nodes costs one row per task.
-Each round's labels are written to the shared folder and read back, cutting lineage so that a lost executor only
-repeats the current round.
+The edge list and each round's labels are written to the shared folder and read back, cutting lineage so that
+a lost executor only repeats the current round and no round recomputes the edges.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ def connected_components(
     ``nodes`` has one column ``link``; ``edges`` has ``link`` and ``product``. Returns ``link, group_link``.
     Nodes without edges are their own group.
     """
-    edges = edges.select("link", "product").distinct()
+    edges.select("link", "product").distinct().write.mode("overwrite").parquet(f"{work_dir}/edges")
+    edges = spark.read.parquet(f"{work_dir}/edges")
     labels = nodes.select("link").distinct().withColumn("group_link", F.col("link"))
     path = f"{work_dir}/labels_0"
     labels.write.mode("overwrite").parquet(path)
