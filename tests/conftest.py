@@ -65,7 +65,7 @@ def normalized(rows, digits: int = 6):
         if isinstance(v, list):
             return tuple(norm(x) for x in v)
         if isinstance(v, dict):
-            return tuple(sorted((k, norm(x)) for k, x in v.items()))
+            return tuple(norm(x) for x in v.values())
         if hasattr(v, "asDict"):
             return tuple(norm(x) for x in v)
         return v

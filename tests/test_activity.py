@@ -13,8 +13,14 @@ from tests.conftest import assert_same_rows, duck_over
 PARSED = {"parsed": "parse_activity_log"}
 OUTCOMES = {"photo_outcomes": "photo_outcomes", "receipt_outcomes": "receipt_outcomes"}
 
+from ecoshelf.streaming import activity as live
+
 CASES = {
     "parse_activity_log": ({}, jobs.parse_activity_log),
+    "format_activity_lines": ({"parsed_full": "parsed_full"}, jobs.format_activity_lines),
+    "windowed_activity": (PARSED, live.windowed_activity),
+    "sliding_activity": (PARSED, live.sliding_activity),
+    "publish_activity": (PARSED, live.publish_activity),
     "activity_breakdown": (PARSED, jobs.activity_breakdown),
     "recent_activity": (PARSED, jobs.recent_activity),
     "recent_page_counts": (PARSED, jobs.recent_page_counts),

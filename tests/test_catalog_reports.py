@@ -21,6 +21,7 @@ CASES = {
     "shop_price_comparison": (OFFERS, jobs.shop_price_comparison),
     "cheapest_by_volume": (CATALOG, jobs.cheapest_by_volume),
     "catalog_price_history": ({}, jobs.catalog_price_history),
+    "catalog_drop_reasons": ({**CLEAN, "full_offers": "catalog_offers_full"}, jobs.catalog_drop_reasons),
 }
 
 

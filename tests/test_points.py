@@ -28,6 +28,10 @@ CASES = {
     "grade_changes": ({}, jobs.grade_changes),
     "points_by_region_month": ({}, jobs.points_by_region_month),
     "register_members": ({}, jobs.register_members),
+    "member_page_report": (
+        {"member_summary": "member_summary", "recent_points": "recent_points", "daily_points": "daily_points"},
+        jobs.member_page_report,
+    ),
 }
 
 
