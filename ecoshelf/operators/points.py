@@ -16,6 +16,11 @@ from ecoshelf.operators.sequence import running_sum
 LEDGER_COLUMNS = ("row_id", "user_nb", "save_tm", "point_amt")
 
 
+def for_members(df: DataFrame, key: str, ids) -> DataFrame:
+    """Rows of the given members only; a literal ``IN`` list is pushed into the Parquet scan."""
+    return df.where(F.col(key).isin(list(ids)))
+
+
 def distinct_submissions(replies: DataFrame) -> DataFrame:
     """Retried deliveries repeat whole rows; keep one row per submission id."""
     return replies.dropDuplicates(["submission_id"])

@@ -142,3 +142,18 @@ def format_line(events: DataFrame) -> Column:
         " ", format_time(F.col("log_tm")), text("member_id"), text("message"), text("funcName"), text("log_kb"),
         text("member_id"), text("age_nb"), text("gender_kb"), text("region_kb"),
     )
+
+
+def read_log_lines(spark, path: str, streaming: bool = False) -> DataFrame:
+    """Shipped log files as rows of ``line`` (text, one line per row), as a batch or a stream.
+
+    Files carry no ids or arrival times, so ``log_id`` is null and ``received_at`` is the file's modification
+    time; parse them with :func:`valid_events` or :func:`first_deliveries`, which only need ``line``.
+    """
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.format("text").load(path).select(
+        F.lit(None).cast("long").alias("log_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+    return lines

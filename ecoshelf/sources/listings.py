@@ -17,6 +17,10 @@ RAW_COLUMNS = ("source",) + WIDE_COLUMNS
 CLEAN_COLUMNS = ("source", "id", "title", "volume", "quantity", "price", "link", "img_link")
 CATALOG_COLUMNS = ("id", "title", "volume", "quantity", "price", "price_unit", "link", "img_link")
 
+# Read-side null marker: written nulls are bare empty fields and empty strings are quoted (""), so with a marker
+# that never stands alone in a field, bare empty fields read as null and quoted ones as empty strings.
+NULL_MARKER = "\u0001"
+
 # Which raw layout each shop's crawler writes.
 WIDE_SHOPS = ("naver", "kurly")
 NARROW_SHOPS = ("ssg",)
@@ -38,6 +42,7 @@ def read_listings_csv(spark: SparkSession, path: str, source: str) -> DataFrame:
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NULL_MARKER)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -46,14 +51,13 @@ def read_listings_csv(spark: SparkSession, path: str, source: str) -> DataFrame:
 def write_listings_csv(df: DataFrame, path: str, source: str, mode: str = "append") -> None:
     """Write one shop's raw listings as UTF-8 CSV with a header; later batches append new files.
 
-    Every field is quoted and quotes are doubled, so commas, quotes and newlines read back intact. Leading and
-    trailing white space is kept.
+    Fields holding commas, quotes or newlines are quoted with quotes doubled, so they read back intact; empty
+    strings are written quoted and nulls bare, so both survive. Leading and trailing white space is kept.
     """
     (
         df.select(*layout_of(source))
         .write.mode(mode)
         .option("header", True)
-        .option("quoteAll", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
