@@ -156,3 +156,22 @@ def dedupe_places(places: DataFrame) -> DataFrame:
     g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "keep_id", "duplicates")
     cond = [places[k].eqNullSafe(g[f"_g_{k}"]) for k in keys]
     return places.join(g, cond).select(F.col("_id").alias("place_id"), "keep_id", "duplicates")
+
+
+# Edge of the areas that coverage gaps are reported in, in degrees (about 11 km north-south).
+GAP_AREA_DEGREES = 0.1
+
+
+def coverage_gaps(resolved: DataFrame, pairs: DataFrame, kind: str = "recyclebox",
+                  area: float = GAP_AREA_DEGREES) -> DataFrame:
+    """Areas whose lookups found no place of ``kind`` in range: lookups, members and the areas' corner.
+
+    Lookups that fell back to the home centre are left out, since they say nothing about where users are.
+    """
+    served = pairs.where(F.col("kind") == kind).select("probe_id").distinct()
+    unserved = resolved.where(~F.col("defaulted")).join(served, "probe_id", "left_anti")
+    cell_lat = (F.floor(F.col("lat") / area) * area)
+    cell_lng = (F.floor(F.col("lng") / area) * area)
+    return unserved.groupBy(F.round(cell_lat, 6).alias("area_lat"), F.round(cell_lng, 6).alias("area_lng")).agg(
+        F.count(F.lit(1)).alias("lookups"), F.countDistinct("user_nb").alias("members")
+    )

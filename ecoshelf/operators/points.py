@@ -206,6 +206,19 @@ def grade_changes(ledger: DataFrame) -> DataFrame:
     return graded.where(F.col("grade_before") != F.col("grade"))
 
 
+def point_history(ledger: DataFrame) -> DataFrame:
+    """Every ledger row with the member's running total, grade and temperature after it.
+
+    Running totals use per-(member, day) windows plus day offsets, like :func:`grade_changes`.
+    """
+    running = running_sum(ledger, ["user_nb"], F.to_date("save_tm"), ["save_tm", "row_id"], "point_amt")
+    grade = rw.eco_grade(F.col("running_total"))
+    return running.select(
+        "user_nb", "row_id", "save_tm", "point_amt", "running_total", grade.alias("grade"),
+        rw.temperature(grade).alias("temperature"),
+    )
+
+
 def points_by_region_month(ledger: DataFrame, members: DataFrame) -> DataFrame:
     """Points, rows and members per member region and month; ledger rows are summed per member first."""
     month = F.date_format("save_tm", "yyyy-MM")

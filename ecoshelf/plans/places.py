@@ -54,3 +54,9 @@ def place_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.dedupe_places(read_table(spark, tables_dir, "places"))
+
+
+def place_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas (0.1 degree squares) where lookups found no recycling box within 10 km, by lookups and members."""
+    resolved = ops.resolve_probes(read_table(spark, tables_dir, "probes"))
+    return ops.coverage_gaps(resolved, ops.radius_join(resolved, _markers(spark, tables_dir)))

@@ -112,6 +112,11 @@ def grade_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.grade_changes(read_table(spark, tables_dir, "point_ledger"))
 
 
+def member_point_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's ledger rows with running total, grade and temperature after each row."""
+    return ops.point_history(read_table(spark, tables_dir, "point_ledger"))
+
+
 def points_by_region_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.points_by_region_month(
         read_table(spark, tables_dir, "point_ledger"), read_table(spark, tables_dir, "members")

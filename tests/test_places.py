@@ -22,6 +22,7 @@ CASES = {
     "nearby_place_counts": (PAIRS, jobs.nearby_place_counts),
     "place_demand": (PAIRS, jobs.place_demand),
     "dedupe_places": ({}, jobs.dedupe_places),
+    "place_coverage_gaps": (PAIRS, jobs.place_coverage_gaps),
 }
 
 

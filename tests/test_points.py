@@ -27,6 +27,7 @@ CASES = {
     "grade_distribution": ({"member_summary": "member_summary"}, jobs.grade_distribution),
     "grade_changes": ({}, jobs.grade_changes),
     "points_by_region_month": ({}, jobs.points_by_region_month),
+    "member_point_history": ({}, jobs.member_point_history),
     "register_members": ({}, jobs.register_members),
     "member_page_report": (
         {"member_summary": "member_summary", "recent_points": "recent_points", "daily_points": "daily_points"},
