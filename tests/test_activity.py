@@ -45,14 +45,15 @@ def test_job_matches_sql(spark, request, tables, name):
     assert_same_rows(job(spark, base), expected)
 
 
+# Made-up log lines for the test: valid lines, a repeated delivery, a cut-off line and a member mismatch.
 LINES = [
     (1, "2022-09-26 10:00:01.250000 7 login_log member_login login 7 29 W 서울특별시"),
-    (2, "2022-09-26 10:14:59 7 menu_log search nolabel 7 29 W 서울특별시"),
-    (3, "2022-09-26 10:15:00.000001 8 menu_log map lesswaste 8 41 M 경기도"),
+    (2, "2022-09-26 10:14:59 7 menu_log search main 7 29 W 서울특별시"),
+    (3, "2022-09-26 10:15:00.000001 8 menu_log map about 8 41 M 경기도"),
     (4, "truncated line"),
-    (5, "2022-09-26 10:14:59 7 menu_log search nolabel 7 29 W 서울특별시"),
-    (6, "2022-09-26 10:20:00 9 menu_log map lesswaste 8 41 M 경기도"),
-    (7, "2022-09-26 10:21:00 9 menu_log map lesswaste 9 None None None"),
+    (5, "2022-09-26 10:14:59 7 menu_log search main 7 29 W 서울특별시"),
+    (6, "2022-09-26 10:20:00 9 menu_log map about 8 41 M 경기도"),
+    (7, "2022-09-26 10:21:00 9 menu_log map about 9 None None None"),
 ]
 
 

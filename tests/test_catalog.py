@@ -21,6 +21,7 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(full, RAW)
 
 
+# Made-up raw listings for the test, one per cleaning rule or quirk.
 HAND_WORKED = [
     ("naver", "1", "[본사직영] 맑은샘 무라벨 500ml x 20병", "9,900원"),
     ("naver", "2", "[본사직영] 맑은샘 무라벨 500ML X 20병", "10,900원"),

@@ -45,6 +45,7 @@ def test_job_matches_sql(spark, request, tables, name):
     assert_same_rows(job(spark, base), expected)
 
 
+# Made-up detector replies for the test, including malformed ones.
 PHOTO_CASES = [
     ('{"result": [{"name": "plastic", "confidence": 0.9}, {"name": "plastic", "confidence": 0.5}]}', "awarded", 20),
     ('{"result": [{"name": "plastic", "confidence": 0.9}, {"name": "label", "confidence": 0.49}]}', "awarded", 10),
@@ -68,6 +69,7 @@ def test_photo_decisions(spark, payload, outcome, points):
 
 
 def receipt(texts_per_image):
+    """A made-up text-recognition reply for the test, one field list per image."""
     import json
 
     return json.dumps({"images": [{"fields": [{"inferText": t} for t in texts]} for texts in texts_per_image]})

@@ -38,6 +38,7 @@ def test_tokens(spark):
 
 
 def test_hand_worked_searches(spark):
+    # A made-up four-row catalog and query log for the test.
     catalog = spark.createDataFrame(
         [("602", "GREEN T", "350ML"), ("702", "깊은물", "2L"), ("302", "맑은샘", "500ML"), ("403", "산들 탄산수", "1.5L")],
         "id string, title string, volume string",
