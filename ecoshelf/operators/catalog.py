@@ -15,6 +15,9 @@ from ecoshelf.operators.dedupe import pick_one
 from ecoshelf.sources.listings import CATALOG_COLUMNS, CLEAN_COLUMNS, RAW_COLUMNS
 
 ORDER_OF_SURVIVOR = ("price", "id", "link", "img_link")
+# The per-title choice reads only these: rows equal in all of them clean to the same row, so the other raw
+# columns (categories, upload date) can never change the result and stay out of the scan and the shuffle.
+SURVIVOR_COLUMNS = ("source", "title") + ORDER_OF_SURVIVOR
 ORDER_OF_OFFER = ("price_unit", "id", "link", "quantity", "price", "img_link")
 
 
@@ -59,10 +62,10 @@ def fold_titles(raw: DataFrame) -> DataFrame:
 def title_survivors(raw: DataFrame) -> DataFrame:
     """Per shop and upper-cased title (nulls equal), the row with the smallest price text, null first.
 
-    Ties go by id, link, image link, then the remaining columns. Prices compare as binary text, so
-    ``10,900원`` beats ``9,900원``.
+    Ties go by id, link, image link (rows equal in those give the same clean row). Prices compare as binary
+    text, so ``10,900원`` beats ``9,900원``.
     """
-    return pick_one(fold_titles(raw), ["source", "title"], ORDER_OF_SURVIVOR)
+    return pick_one(fold_titles(raw.select(*SURVIVOR_COLUMNS)), ["source", "title"], ORDER_OF_SURVIVOR)
 
 
 def clean_survivors(survivors: DataFrame, keep=()) -> DataFrame:
@@ -87,7 +90,7 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     The blocklist depends only on the title, so it runs before the per-title choice and shrinks the shuffle;
     the result equals choosing first and filtering after.
     """
-    folded = fold_titles(raw)
+    folded = fold_titles(raw.select(*SURVIVOR_COLUMNS))
     kept = folded.where(F.col("title").isNotNull() & ~tt.is_blocklisted(F.col("title")))
     survivors = pick_one(kept, ["source", "title"], ORDER_OF_SURVIVOR)
     return clean_survivors(survivors).select(*CLEAN_COLUMNS)
@@ -200,7 +203,8 @@ def catalog_drop_reasons(raw: DataFrame) -> DataFrame:
     null_titles = null_titles.select("source", F.lit("null_title").alias("reason"), "rows")
 
     order = list(ORDER_OF_SURVIVOR)
-    rest = [c for c in raw.columns if c not in ("source", "title") and c not in order]
+    rest = []
+    folded = folded.select(*SURVIVOR_COLUMNS)
     groups = (
         folded.where(F.col("title").isNotNull())
         .groupBy("source", "title")

@@ -35,7 +35,7 @@ def streaming_listing_ingest(
                         max_files_per_trigger)
     narrow = stream_table(spark, narrow_source or stream_path(tables_dir, "listings_narrow"), "listings_narrow",
                           max_files_per_trigger)
-    raw = cat.fold_titles(cat.union_sources(wide, narrow))
+    raw = cat.fold_titles(cat.union_sources(wide, narrow).select(*cat.SURVIVOR_COLUMNS))
     kept = raw.where(F.col("title").isNotNull() & ~tt.is_blocklisted(F.col("title")))
     order = list(cat.ORDER_OF_SURVIVOR)
     rest = [c for c in kept.columns if c not in ("source", "title") and c not in order]
