@@ -44,7 +44,14 @@ def recent_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.sessions(_events(spark, tables_dir))
+    """Member sessions cut at 30 idle minutes.
+
+    Sessions read the events in several branches (day windows, day offsets), so the deduplicated events are
+    written once and read back rather than re-parsed per branch.
+    """
+    out = run_dir(spark, "activity_sessions")
+    _events(spark, tables_dir).write.parquet(f"{out}/events")
+    return ops.sessions(spark.read.parquet(f"{out}/events"))
 
 
 def late_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
