@@ -38,10 +38,20 @@ def catalog_stage(spark: SparkSession, clean: DataFrame, out: str) -> DataFrame:
     return ops.sort_catalog(catalog)
 
 
-def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tier one: each shop's raw listings to one clean row per upper-cased title, written partitioned by shop."""
+def clean_listings(spark: SparkSession, tables_dir: str, raw_dir: str | None = None) -> DataFrame:
+    """Tier one: each shop's raw listings to one clean row per upper-cased title, written partitioned by shop.
+
+    With ``raw_dir`` the raw listings are read from the shops' CSV folders (``<raw_dir>/<shop>``, as the
+    collector writes them) with a declared all-text schema; otherwise from the raw tables.
+    """
     out = run_dir(spark, "clean_listings")
-    return clean_stage(spark, raw_listings(spark, tables_dir), f"{out}/clean")
+    if raw_dir:
+        from ecoshelf.plans.pages import read_raw_listings
+
+        raw = read_raw_listings(spark, raw_dir)
+    else:
+        raw = raw_listings(spark, tables_dir)
+    return clean_stage(spark, raw, f"{out}/clean")
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,11 +61,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landing folder (or a glob of files) of table ``name`` as a stream of arriving rows."""
+def stream_table(
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Read a landing folder (or a glob of files) of table ``name`` as a stream of arriving rows.
+
+    ``file_format`` may be ``csv`` for text files with a header; quoted fields may span lines.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_format == "csv":
+        return (
+            reader.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("nullValue", "\u0001").csv(path)
+        )
     return reader.parquet(path)
 
 

@@ -27,14 +27,18 @@ from ecoshelf.streaming.sinks import latest_per_key, read_sink, run_until_caught
 
 def streaming_listing_ingest(
     spark: SparkSession, tables_dir: str, run_id: str | None = None, wide_source: str | None = None,
-    narrow_source: str | None = None, max_files_per_trigger: int | None = None,
+    narrow_source: str | None = None, max_files_per_trigger: int | None = None, file_format: str = "parquet",
 ) -> DataFrame:
-    """Clean raw listing rows as they land; the returned clean stage equals the batch cleaning of all rows."""
+    """Clean raw listing rows as they land; the returned clean stage equals the batch cleaning of all rows.
+
+    Landing folders hold Parquet files or, with ``file_format="csv"``, the raw CSV files with a header, read with
+    the declared all-text schema.
+    """
     out = run_dir(spark, "streaming_listing_ingest", run_id)
     wide = stream_table(spark, wide_source or stream_path(tables_dir, "listings_wide"), "listings_wide",
-                        max_files_per_trigger)
+                        max_files_per_trigger, file_format)
     narrow = stream_table(spark, narrow_source or stream_path(tables_dir, "listings_narrow"), "listings_narrow",
-                          max_files_per_trigger)
+                          max_files_per_trigger, file_format)
     raw = cat.fold_titles(cat.union_sources(wide, narrow).select(*cat.SURVIVOR_COLUMNS))
     kept = raw.where(F.col("title").isNotNull() & ~tt.is_blocklisted(F.col("title")))
     order = list(cat.ORDER_OF_SURVIVOR)

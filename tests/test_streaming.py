@@ -121,3 +121,27 @@ def test_streaming_search_equals_batch(spark, sf001, tmp_path):
     got = run_in_two_stops(spark, tmp_path, sf001, "search_queries", "query_id", ss.streaming_search)
     expected = search_jobs.search_catalog(spark, sf001)
     assert_same_rows(got, [tuple(r) for r in expected.collect()], digits=9)
+
+
+def test_listing_ingest_reads_landing_csv_files(spark, sf001, tmp_path):
+    from ecoshelf.sources.listings import write_listings_csv
+
+    wide = read_table(spark, sf001, "listings_wide")
+    narrow = read_table(spark, sf001, "listings_narrow")
+    lw, ln = str(tmp_path / "csv_wide"), str(tmp_path / "csv_narrow")
+    wide.coalesce(2).write.option("header", True).option("escape", '"') \
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(lw)
+    write_listings_csv(narrow.coalesce(2), ln, "ssg")
+    got = ss.streaming_listing_ingest(spark, sf001, wide_source=lw, narrow_source=ln, max_files_per_trigger=1,
+                                      file_format="csv")
+    expected = cat.clean_listings(catalog_jobs.raw_listings(spark, sf001))
+    assert_same_rows(got, [tuple(r) for r in expected.collect()])
+
+
+def test_clean_listings_from_raw_files_equals_tables(spark, sf001, tmp_path):
+    from ecoshelf.plans.pages import write_raw_listings
+
+    write_raw_listings(catalog_jobs.raw_listings(spark, sf001), str(tmp_path / "raw"))
+    got = catalog_jobs.clean_listings(spark, sf001, raw_dir=str(tmp_path / "raw"))
+    expected = catalog_jobs.clean_listings(spark, sf001)
+    assert_same_rows(got, [tuple(r) for r in expected.collect()])
