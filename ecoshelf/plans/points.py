@@ -130,8 +130,9 @@ def approx_points_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_members(spark: SparkSession, tables_dir: str, members_dir: str | None = None) -> DataFrame:
     """Admit sign-ups: refuse empty fields, taken and repeated login ids; number and append new members.
 
-    Admitted sign-ups are appended to ``members_dir`` (the member table's new rows); refused ones go to a table
-    with their reason. Returns one decided row per sign-up.
+    Admitted sign-ups are appended to ``members_dir`` (the member table's new rows), skipping login ids a previous
+    run already appended there, so a rerun adds nothing; refused ones go to a table with their reason. Returns one
+    decided row per sign-up.
     """
     out = run_dir(spark, "register_members")
     members_dir = members_dir or f"{out}/members_appends"
@@ -140,7 +141,13 @@ def register_members(spark: SparkSession, tables_dir: str, members_dir: str | No
     decided_dir = f"{out}/decided"
     mem.admit_signups(read_table(spark, tables_dir, "signups"), members, max_id).write.parquet(decided_dir)
     decided = spark.read.parquet(decided_dir)
-    mem.new_members(decided).write.mode("append").parquet(members_dir)
+    admitted = mem.new_members(decided)
+    try:
+        earlier = spark.read.parquet(members_dir).select("user_id")
+        admitted = admitted.join(earlier, "user_id", "left_anti")
+    except AnalysisException:
+        pass
+    admitted.write.mode("append").parquet(members_dir)
     decided.where(F.col("outcome") != "admitted").select("signup_id", "user_id", "outcome").write.mode(
         "append"
     ).parquet(f"{out}/refused")

@@ -150,3 +150,16 @@ def test_points_quantiles_within_bound(spark, sf001):
         for q, est in ((0.5, r.p50), (0.9, r.p90)):
             positions = [i + 1 for i, v in enumerate(values) if v == est]
             assert positions and min(abs(p - math.ceil(q * len(values))) for p in positions) <= max(1, 0.01 * len(values))
+
+
+def test_registering_twice_appends_members_once(spark, sf001):
+    import uuid
+
+    from ecoshelf.session import run_dir
+
+    members_dir = run_dir(spark, "test_members", uuid.uuid4().hex)
+    first = jobs.register_members(spark, sf001, members_dir=members_dir)
+    jobs.register_members(spark, sf001, members_dir=members_dir)
+    appended = spark.read.parquet(members_dir)
+    assert appended.count() == first.where(F.col("outcome") == "admitted").count()
+    assert appended.select("id").distinct().count() == appended.count()
