@@ -1,23 +1,25 @@
 """Learn a listing's category from its title with Spark ML, and predict it where a shop gives none.
 
 Features are the title's search tokens plus the character pairs inside each token (Korean product words are often
-written together, such as a tea name joined to the word for tea), hashed into a fixed-width vector. A multinomial
-naive Bayes model is fitted in one distributed pass of per-class feature sums, so training cost grows linearly with
-the labelled rows and the model's size is fixed by the hash width and the number of categories.
+written together, such as a tea name joined to the word for tea), hashed into a fixed-width vector and weighted by
+inverse document frequency. A multinomial logistic regression is fitted with L-BFGS: each iteration is one
+distributed pass that sums gradients across tasks, so training cost grows linearly with the labelled rows, and the
+model's size is fixed by the hash width and the number of categories.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecoshelf.functions.text import tokens
 
 HASH_FEATURES = 1 << 16
-SMOOTHING = 0.5
+MAX_ITERATIONS = 50
+REGULARIZATION = 0.01
 # Labelled rows whose link's md5 starts with one of these hex digits are held out for evaluation.
 HOLD_OUT_DIGITS = ("0", "1", "2", "3")
 
@@ -41,8 +43,10 @@ def fit_category_model(labelled: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip")
     pipeline = Pipeline(stages=[
         indexer,
-        HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES),
-        NaiveBayes(featuresCol="features", labelCol="label_index", smoothing=SMOOTHING, modelType="multinomial"),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=HASH_FEATURES),
+        IDF(inputCol="counts", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=MAX_ITERATIONS,
+                           regParam=REGULARIZATION, family="multinomial"),
     ])
     model = pipeline.fit(prepared)
     labels = model.stages[0].labelsArray[0]
