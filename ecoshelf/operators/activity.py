@@ -80,10 +80,11 @@ def activity_breakdown(events: DataFrame) -> DataFrame:
 def recent_activity(events: DataFrame, as_of=None, span: str = "15 minutes") -> DataFrame:
     """Events logged in ``[as_of - span, as_of]``; ``as_of`` defaults to the latest logged time (one scalar)."""
     if as_of is None:
-        as_of = events.agg(F.max("log_tm")).first()[0]
+        # The latest log time travels as text, so no time zone is applied on its way through the driver.
+        as_of = events.agg(F.date_format(F.max("log_tm"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     if as_of is None:
         return events.limit(0)
-    end = F.lit(as_of).cast("timestamp_ntz")
+    end = F.lit(str(as_of)).cast("timestamp_ntz")
     return events.where(F.col("log_tm").between(end - F.expr(f"INTERVAL {span}"), end))
 
 

@@ -248,7 +248,7 @@ def catalog_price_history(raw: DataFrame) -> DataFrame:
         F.col("_p").rlike("^[0-9]+$") & F.col("day").isNotNull()
     )
     daily = priced.groupBy("source", "link", "day").agg(
-        F.min(F.col("_p").try_cast("decimal(38,0)")).cast("bigint").alias("min_price"),
+        F.min(F.col("_p").try_cast("decimal(38,0)")).try_cast("bigint").alias("min_price"),
         F.count(F.lit(1)).alias("offers"),
     )
     prev = F.lag("min_price").over(Window.partitionBy("source", "link").orderBy("day"))
