@@ -110,7 +110,7 @@ def publish_catalog_index(spark: SparkSession, tables_dir: str, cutoff: str = "2
 
     out = run_dir(spark, "publish_catalog_index")
     raw = raw_listings(spark, tables_dir)
-    old = ops.build_catalog(ops.clean_listings(raw.where(F.substring("id", 1, 8) < cutoff)))
+    old = ops.cheapest_offer(ops.priced_offers(ops.clean_listings(raw.where(F.substring("id", 1, 8) < cutoff))))
     served = ServedCatalog(spark, f"{out}/served")
     served.publish(old)
     new_path = f"{out}/new_build"
