@@ -42,10 +42,6 @@ def detections(payload: Column) -> Column:
     return F.from_json(payload, PHOTO_REPLY, {"mode": "PERMISSIVE"})["result"]
 
 
-def confident(items: Column) -> Column:
-    return F.filter(items, lambda d: d["confidence"] >= CONFIDENCE_THRESHOLD)
-
-
 def count_class(items: Column, name: str) -> Column:
     """Confident detections whose name is exactly ``name``."""
     return F.size(F.filter(items, lambda d: (d["name"] == name) & (d["confidence"] >= CONFIDENCE_THRESHOLD)))

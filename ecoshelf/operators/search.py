@@ -144,6 +144,19 @@ def zero_hit_keywords(queries: DataFrame, catalog: DataFrame, fields=FIELDS) ->
     return per_keyword.join(matched, "keyword", "left_anti").select("keyword", "queries", "users", "last_asked")
 
 
+def term_gaps(queries: DataFrame, catalog: DataFrame, fields=FIELDS) -> DataFrame:
+    """Searched terms that occur in no catalog field: searches holding them, users, keywords, last search time."""
+    vocabulary = postings(_with_doc(catalog), fields).select("term").distinct()
+    terms = queries.select(
+        "keyword", "user_nb", "asked_at", F.explode(F.array_distinct(tokens(F.col("keyword")))).alias("term")
+    )
+    missing = terms.join(vocabulary, "term", "left_anti")
+    return missing.groupBy("term").agg(
+        F.count(F.lit(1)).alias("searches"), F.countDistinct("user_nb").alias("users"),
+        F.countDistinct("keyword").alias("keywords"), F.max("asked_at").alias("last_asked"),
+    )
+
+
 def counted_keywords(queries: DataFrame) -> DataFrame:
     normalized = queries.withColumn("keyword", normalized_keyword(F.col("keyword")))
     return normalized.where(F.col("keyword").isNotNull() & (F.col("keyword") != ""))

@@ -41,6 +41,11 @@ def zero_hit_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.zero_hit_keywords(read_table(spark, tables_dir, "search_queries"), catalog_frame(spark, tables_dir))
 
 
+def keyword_catalog_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Searched terms that no catalog title or volume contains, with how often and by how many users."""
+    return ops.term_gaps(read_table(spark, tables_dir, "search_queries"), catalog_frame(spark, tables_dir))
+
+
 def keyword_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.keyword_daily_counts(read_table(spark, tables_dir, "search_queries"))
 

@@ -21,8 +21,7 @@ CATALOG_COLUMNS = ("id", "title", "volume", "quantity", "price", "price_unit", "
 # that never stands alone in a field, bare empty fields read as null and quoted ones as empty strings.
 NULL_MARKER = "\u0001"
 
-# Which raw layout each shop's crawler writes.
-WIDE_SHOPS = ("naver", "kurly")
+# Which raw layout each shop's crawler writes: ssg writes the narrow one, the others the wide one.
 NARROW_SHOPS = ("ssg",)
 
 

@@ -17,6 +17,7 @@ CASES = {
     "term_statistics": (CATALOG, jobs.term_statistics),
     "search_catalog": (CATALOG, jobs.search_catalog),
     "zero_hit_keywords": (CATALOG, jobs.zero_hit_keywords),
+    "keyword_catalog_gaps": (CATALOG, jobs.keyword_catalog_gaps),
     "keyword_daily_counts": ({}, jobs.keyword_daily_counts),
     "approx_top_keywords": ({}, jobs.approx_top_keywords),
 }
