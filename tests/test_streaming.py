@@ -54,9 +54,11 @@ def run_in_two_stops(spark, tmp_path, tables_dir, name, order_by, job, source_ar
     return job(spark, tables_dir, run_id=run_id, max_files_per_trigger=1, **{source_arg: landing})
 
 
-def test_windowed_activity_equals_batch(spark, sf001, tmp_path):
-    got = run_in_two_stops(spark, tmp_path, sf001, "activity_log", "log_id", sa.windowed_activity)
-    expected = act.windowed_counts(act.events_table(read_table(spark, sf001, "activity_log")))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_windowed_activity_equals_batch(spark, request, tables, tmp_path):
+    base = request.getfixturevalue(tables)
+    got = run_in_two_stops(spark, tmp_path, base, "activity_log", "log_id", sa.windowed_activity)
+    expected = act.windowed_counts(act.events_table(read_table(spark, base, "activity_log")))
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
 
 
@@ -67,16 +69,20 @@ def test_sliding_activity_equals_batch(spark, sf001, tmp_path):
                      [tuple(r) for r in expected.collect()])
 
 
-def test_publish_activity_equals_batch(spark, sf001, tmp_path):
-    got = run_in_two_stops(spark, tmp_path, sf001, "activity_log", "log_id", sa.publish_activity)
-    expected = act.published_events(act.events_table(read_table(spark, sf001, "activity_log")),
-                                     read_table(spark, sf001, "members"))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_publish_activity_equals_batch(spark, request, tables, tmp_path):
+    base = request.getfixturevalue(tables)
+    got = run_in_two_stops(spark, tmp_path, base, "activity_log", "log_id", sa.publish_activity)
+    expected = act.published_events(act.events_table(read_table(spark, base, "activity_log")),
+                                     read_table(spark, base, "members"))
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
 
 
-def test_member_totals_equal_batch(spark, sf001, tmp_path):
-    got = run_in_two_stops(spark, tmp_path, sf001, "point_ledger", "row_id", sl.streaming_member_totals)
-    totals = pts.total_points(read_table(spark, sf001, "point_ledger"))
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_member_totals_equal_batch(spark, request, tables, tmp_path):
+    base = request.getfixturevalue(tables)
+    got = run_in_two_stops(spark, tmp_path, base, "point_ledger", "row_id", sl.streaming_member_totals)
+    totals = pts.total_points(read_table(spark, base, "point_ledger"))
     from ecoshelf.functions.rewards import eco_grade
 
     expected = totals.select("user_nb", "total_points", eco_grade(F.col("total_points")).alias("grade"))
