@@ -19,7 +19,7 @@ from ecoshelf.operators.joins import broadcast_if_small
 from ecoshelf.session import run_dir
 from ecoshelf.sources.activity import LOGIN, first_deliveries, format_line, rejected, valid_events
 from ecoshelf.sources.tables import read_table, stream_path, stream_table
-from ecoshelf.streaming.sinks import BATCH, latest_per_key, read_sink, run_until_caught_up, write_batch
+from ecoshelf.streaming.sinks import BATCH, current_state, read_sink, run_until_caught_up, write_batch
 
 LATENESS = "10 minutes"
 WINDOW = "15 minutes"
@@ -56,10 +56,10 @@ def windowed_activity(
         write_batch(batch, f"{out}/changes", batch_id)
 
     run_until_caught_up(counts, process, f"{out}/checkpoint", f"windowed_activity_{out[-8:]}", "update")
-    changes = read_sink(spark, f"{out}/changes")
-    if changes is None:
+    state = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "log_kb"])
+    if state is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, log_kb string, events long")
-    return latest_per_key(changes, ["window_start", "log_kb"]).select("window_start", "window_end", "log_kb", "events")
+    return state.select("window_start", "window_end", "log_kb", "events")
 
 
 def sliding_activity(
@@ -84,12 +84,11 @@ def sliding_activity(
         write_batch(batch, f"{out}/changes", batch_id)
 
     run_until_caught_up(per_member, process, f"{out}/checkpoint", f"sliding_activity_{out[-8:]}", "update")
-    changes = read_sink(spark, f"{out}/changes")
-    if changes is None:
+    current = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "member_id"])
+    if current is None:
         return spark.createDataFrame(
             [], "window_start timestamp_ntz, window_end timestamp_ntz, events long, members long, logins long"
         )
-    current = latest_per_key(changes, ["window_start", "member_id"])
     return current.groupBy("window_start", "window_end").agg(
         F.sum("events").alias("events"), F.count(F.lit(1)).alias("members"), F.sum("logins").alias("logins")
     )

@@ -15,7 +15,7 @@ from ecoshelf.functions.rewards import eco_grade
 from ecoshelf.operators import points as pts
 from ecoshelf.session import run_dir
 from ecoshelf.sources.tables import SCHEMAS, read_table, stream_path, stream_table
-from ecoshelf.streaming.sinks import BATCH, latest_per_key, read_sink, run_until_caught_up, write_batch
+from ecoshelf.streaming.sinks import BATCH, current_state, read_sink, run_until_caught_up, write_batch
 
 
 def streaming_member_totals(
@@ -32,10 +32,10 @@ def streaming_member_totals(
         write_batch(batch.withColumn("grade", eco_grade(F.col("total_points"))), f"{out}/changes", batch_id)
 
     run_until_caught_up(totals, process, f"{out}/checkpoint", f"member_totals_{out[-8:]}", "update")
-    changes = read_sink(spark, f"{out}/changes")
-    if changes is None:
+    state = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["user_nb"])
+    if state is None:
         return spark.createDataFrame([], "user_nb long, total_points long, grade int")
-    return latest_per_key(changes, ["user_nb"]).select("user_nb", "total_points", "grade")
+    return state.select("user_nb", "total_points", "grade")
 
 
 def _replies(spark, tables_dir, name, source, max_files):

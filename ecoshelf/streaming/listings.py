@@ -22,7 +22,7 @@ from ecoshelf.plans.search import prepare_index
 from ecoshelf.session import run_dir
 from ecoshelf.sources import listings as io
 from ecoshelf.sources.tables import stream_path, stream_table
-from ecoshelf.streaming.sinks import latest_per_key, read_sink, run_until_caught_up, write_batch
+from ecoshelf.streaming.sinks import current_state, read_sink, run_until_caught_up, write_batch
 
 
 def streaming_listing_ingest(
@@ -51,10 +51,10 @@ def streaming_listing_ingest(
         write_batch(cleaned, f"{out}/changes", batch_id)
 
     run_until_caught_up(flat, process, f"{out}/checkpoint", f"listing_ingest_{out[-8:]}", "update")
-    changes = read_sink(spark, f"{out}/changes")
-    if changes is None:
+    state = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["source", "_key"])
+    if state is None:
         return spark.createDataFrame([], io.string_schema(io.CLEAN_COLUMNS))
-    stage = latest_per_key(changes, ["source", "_key"]).select(*io.CLEAN_COLUMNS)
+    stage = state.select(*io.CLEAN_COLUMNS)
     io.write_stage(stage, f"{out}/clean")
     return io.read_stage(spark, f"{out}/clean")
 

@@ -47,6 +47,35 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
 
 
+SNAPSHOT_MARK = "upto"
+
+
+def current_state(spark: SparkSession, changes_path: str, snapshots_path: str, keys: Sequence[str]) -> DataFrame | None:
+    """The latest value per key, read from the newest snapshot plus the changelog batches written after it.
+
+    Each call writes a new snapshot (``upto=<last batch>``), so later reads skip the batches it covers and the
+    read cost stays bounded by the changes since the last snapshot, not by the stream's whole history.
+    """
+    changes = read_sink(spark, changes_path)
+    if changes is None:
+        return None
+    snapshots = read_sink(spark, snapshots_path)
+    if snapshots is not None:
+        upto = snapshots.agg(F.max(SNAPSHOT_MARK)).first()[0]
+        newest = snapshots.where(F.col(SNAPSHOT_MARK) == upto).drop(SNAPSHOT_MARK)
+        later = changes.where(F.col(BATCH) > upto)
+        if later.limit(1).count() == 0:
+            return newest
+        changes = newest.withColumn(BATCH, F.lit(upto)).select(*changes.columns).unionByName(later)
+    last = changes.agg(F.max(BATCH)).first()[0]
+    latest = latest_per_key(changes, keys).withColumn(SNAPSHOT_MARK, F.lit(int(last)))
+    (
+        latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SNAPSHOT_MARK)
+        .parquet(snapshots_path)
+    )
+    return spark.read.parquet(snapshots_path).where(F.col(SNAPSHOT_MARK) == last).drop(SNAPSHOT_MARK)
+
+
 def run_until_caught_up(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],

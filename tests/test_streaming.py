@@ -151,3 +151,13 @@ def test_clean_listings_from_raw_files_equals_tables(spark, sf001, tmp_path):
     got = catalog_jobs.clean_listings(spark, sf001, raw_dir=str(tmp_path / "raw"))
     expected = catalog_jobs.clean_listings(spark, sf001)
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
+
+
+def test_rerun_without_new_input_returns_the_same_state(spark, sf001, tmp_path):
+    pieces = land(spark, sf001, "point_ledger", "row_id", str(tmp_path / "pieces"), pieces=2)
+    landing = str(tmp_path / "landing")
+    feed(pieces, landing)
+    run_id = uuid.uuid4().hex
+    first = {tuple(r) for r in sl.streaming_member_totals(spark, sf001, run_id=run_id, source=landing).collect()}
+    again = {tuple(r) for r in sl.streaming_member_totals(spark, sf001, run_id=run_id, source=landing).collect()}
+    assert first == again and len(first) > 0
