@@ -82,9 +82,13 @@ def award_draw(submission_id: Column, seed: int = 0) -> Column:
     return (F.lit(1) + h % RECEIPT_STEPS) * RECEIPT_STEP_POINTS
 
 
-def eco_grade(total: Column) -> Column:
-    """Grade 0 for no points, 10 for a total of zero or less, else the first inclusive bound the total fits."""
-    expr = F.when(total.isNull(), 0).when(total <= 0, TOP_GRADE)
+def eco_grade(total: Column, nonpositive_grade: int = TOP_GRADE) -> Column:
+    """Grade 0 for no points, else the first inclusive bound the total fits, 10 above the last.
+
+    A total of zero or less falls through every bound check of the member page and gets the top grade; pass
+    ``nonpositive_grade=0`` to grade such totals like members without points.
+    """
+    expr = F.when(total.isNull(), 0).when(total <= 0, nonpositive_grade)
     for grade, bound in enumerate(GRADE_BOUNDS):
         expr = expr.when(total <= bound, grade)
     return expr.otherwise(TOP_GRADE).cast("int")

@@ -84,15 +84,22 @@ def clean_survivors(survivors: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+def clean_listings(raw: DataFrame, numeric_price_order: bool = False) -> DataFrame:
     """Raw listings of any shops to clean listings, one row per shop and upper-cased title.
 
     The blocklist depends only on the title, so it runs before the per-title choice and shrinks the shuffle;
-    the result equals choosing first and filtering after.
+    the result equals choosing first and filtering after. By default prices compare as text (``10,900원`` before
+    ``9,900원``); ``numeric_price_order`` compares their numeric value first (prices that are not numbers last),
+    then the text.
     """
     folded = fold_titles(raw.select(*SURVIVOR_COLUMNS))
     kept = folded.where(F.col("title").isNotNull() & ~tt.is_blocklisted(F.col("title")))
-    survivors = pick_one(kept, ["source", "title"], ORDER_OF_SURVIVOR)
+    if numeric_price_order:
+        value = tt.clean_price(F.col("price")).try_cast("decimal(38,4)")
+        ranked = kept.withColumn("_missing", value.isNull()).withColumn("_value", value)
+        survivors = pick_one(ranked, ["source", "title"], ["_missing", "_value", *ORDER_OF_SURVIVOR])
+    else:
+        survivors = pick_one(kept, ["source", "title"], ORDER_OF_SURVIVOR)
     return clean_survivors(survivors).select(*CLEAN_COLUMNS)
 
 
@@ -128,15 +135,24 @@ def sort_catalog(catalog: DataFrame) -> DataFrame:
     return catalog.orderBy(F.col("title"), F.col("price_unit").asc_nulls_first(), F.col("volume"))
 
 
-def cheapest_offer(offers: DataFrame) -> DataFrame:
-    """One row per (title, volume): lowest unit price, a null price lower than any number; ties by id, link."""
-    picked = pick_one(offers.drop("source"), ["title", "volume"], ORDER_OF_OFFER)
+def cheapest_offer(offers: DataFrame, nulls_last: bool = False) -> DataFrame:
+    """One row per (title, volume): lowest unit price; ties by id, link.
+
+    By default a null unit price (a box count, a price that is not a number) is lower than any number and wins;
+    ``nulls_last`` lets any priced offer win over unpriced ones.
+    """
+    rows = offers.drop("source")
+    if nulls_last:
+        rows = rows.withColumn("_unpriced", F.col("price_unit").isNull())
+        picked = pick_one(rows, ["title", "volume"], ["_unpriced", *ORDER_OF_OFFER])
+    else:
+        picked = pick_one(rows, ["title", "volume"], ORDER_OF_OFFER)
     return picked.select(*CATALOG_COLUMNS)
 
 
-def build_catalog(clean: DataFrame) -> DataFrame:
+def build_catalog(clean: DataFrame, nulls_last: bool = False) -> DataFrame:
     """Clean listings of all shops to the sorted cheapest-offer catalog."""
-    return sort_catalog(cheapest_offer(priced_offers(clean)))
+    return sort_catalog(cheapest_offer(priced_offers(clean), nulls_last))
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -84,3 +84,13 @@ def test_build_catalog_matches_sql_in_order(spark, request, tables):
     expected = con.execute((PLANS / "cheapest_offer_catalog.sql").read_text()).fetchall()
     got = [tuple(r) for r in jobs.build_catalog(spark, base).collect()]
     assert got == [tuple(r) for r in expected]
+
+
+def test_named_options_correct_the_quirks(spark):
+    clean_numeric = ops.clean_listings(raw_rows(spark, HAND_WORKED[:2]), numeric_price_order=True)
+    assert [r.price for r in clean_numeric.collect()] == ["9,900원"]
+    rows = [("ssg", "7", "깊은물 2L 2박스", "8000"), ("kurly", "8", "깊은물 2L 12병", "6000")]
+    default = ops.build_catalog(ops.clean_listings(raw_rows(spark, rows)))
+    priced_first = ops.build_catalog(ops.clean_listings(raw_rows(spark, rows)), nulls_last=True)
+    assert [(r.id, r.price_unit) for r in default.collect()] == [("702", None)]
+    assert [(r.id, r.price_unit) for r in priced_first.collect()] == [("803", 500.0)]

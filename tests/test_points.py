@@ -163,3 +163,9 @@ def test_registering_twice_appends_members_once(spark, sf001):
     appended = spark.read.parquet(members_dir)
     assert appended.count() == first.where(F.col("outcome") == "admitted").count()
     assert appended.select("id").distinct().count() == appended.count()
+
+
+def test_nonpositive_grade_option(spark):
+    df = spark.createDataFrame([(0,), (-10,), (None,), (11,)], "t long")
+    got = [r[0] for r in df.select(rw.eco_grade(F.col("t"), nonpositive_grade=0)).collect()]
+    assert got == [0, 0, 0, 1]
