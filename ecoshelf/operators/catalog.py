@@ -47,8 +47,8 @@ def _by_shop(source: F.Column, make) -> F.Column:
     return expr
 
 
-def shop_clean_title(source: F.Column, folded: F.Column) -> F.Column:
-    return _by_shop(source, lambda p: tt.clean_title(folded, p))
+def shop_clean_title(source: F.Column, folded: F.Column, whole_tokens: bool = False) -> F.Column:
+    return _by_shop(source, lambda p: tt.clean_title(folded, p, whole_tokens))
 
 
 def shop_id(source: F.Column, raw_id: F.Column) -> F.Column:
@@ -68,14 +68,14 @@ def title_survivors(raw: DataFrame) -> DataFrame:
     return pick_one(fold_titles(raw.select(*SURVIVOR_COLUMNS)), ["source", "title"], ORDER_OF_SURVIVOR)
 
 
-def clean_survivors(survivors: DataFrame, keep=()) -> DataFrame:
+def clean_survivors(survivors: DataFrame, keep=(), whole_tokens: bool = False) -> DataFrame:
     """Shop cleaning of upper-cased survivors: id suffix, volume and pack count, cleaned title (plus ``keep``)."""
     t = F.col("title")
     return survivors.select(
         *keep,
         "source",
         shop_id(F.col("source"), F.col("id")).alias("id"),
-        shop_clean_title(F.col("source"), t).alias("title"),
+        shop_clean_title(F.col("source"), t, whole_tokens).alias("title"),
         tt.extract_volume(t).alias("volume"),
         tt.extract_quantity(t).alias("quantity"),
         "price",
@@ -84,13 +84,13 @@ def clean_survivors(survivors: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def clean_listings(raw: DataFrame, numeric_price_order: bool = False) -> DataFrame:
+def clean_listings(raw: DataFrame, numeric_price_order: bool = False, whole_tokens: bool = False) -> DataFrame:
     """Raw listings of any shops to clean listings, one row per shop and upper-cased title.
 
     The blocklist depends only on the title, so it runs before the per-title choice and shrinks the shuffle;
     the result equals choosing first and filtering after. By default prices compare as text (``10,900원`` before
     ``9,900원``); ``numeric_price_order`` compares their numeric value first (prices that are not numbers last),
-    then the text.
+    then the text. ``whole_tokens`` keeps Latin words whole while cleaning (see :func:`clean_title`).
     """
     folded = fold_titles(raw.select(*SURVIVOR_COLUMNS))
     kept = folded.where(F.col("title").isNotNull() & ~tt.is_blocklisted(F.col("title")))
@@ -100,7 +100,7 @@ def clean_listings(raw: DataFrame, numeric_price_order: bool = False) -> DataFra
         survivors = pick_one(ranked, ["source", "title"], ["_missing", "_value", *ORDER_OF_SURVIVOR])
     else:
         survivors = pick_one(kept, ["source", "title"], ORDER_OF_SURVIVOR)
-    return clean_survivors(survivors).select(*CLEAN_COLUMNS)
+    return clean_survivors(survivors, whole_tokens=whole_tokens).select(*CLEAN_COLUMNS)
 
 
 def complete_rows(clean: DataFrame) -> F.Column:

@@ -94,3 +94,11 @@ def test_named_options_correct_the_quirks(spark):
     priced_first = ops.build_catalog(ops.clean_listings(raw_rows(spark, rows)), nulls_last=True)
     assert [(r.id, r.price_unit) for r in default.collect()] == [("702", None)]
     assert [(r.id, r.price_unit) for r in priced_first.collect()] == [("803", 500.0)]
+
+
+def test_whole_tokens_keeps_latin_words(spark):
+    rows = [("ssg", "6", "green tea 350ml 24캔", "12000"), ("naver", "1", "TEA MAX 2L X 6병 2박스", "9000")]
+    default = {r.id: r.title for r in ops.clean_listings(raw_rows(spark, rows)).collect()}
+    whole = {r.id: r.title for r in ops.clean_listings(raw_rows(spark, rows), whole_tokens=True).collect()}
+    assert default == {"602": "GREEN T", "101": "T MA"}
+    assert whole == {"602": "GREEN TEA", "101": "TEA MAX"}
