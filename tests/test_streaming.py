@@ -89,7 +89,9 @@ def test_member_totals_equal_batch(spark, request, tables, tmp_path):
     assert_same_rows(got, [tuple(r) for r in expected.collect()])
 
 
-def test_settlement_stream_equals_batch_and_pays_once(spark, sf001, tmp_path):
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_settlement_stream_equals_batch_and_pays_once(spark, request, tables, tmp_path):
+    sf001 = request.getfixturevalue(tables)
     photos = land(spark, sf001, "photo_results", "submitted_at", str(tmp_path / "p"))
     receipts = land(spark, sf001, "receipt_results", "submitted_at", str(tmp_path / "r"))
     lp, lr = str(tmp_path / "lp"), str(tmp_path / "lr")
