@@ -108,6 +108,15 @@ def test_variant_groups_equal_union_find(spark, sf001):
     assert_same_rows(jobs.title_variant_groups(spark, sf001), expected)
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_publish_catalog_index_matches_sql(spark, request, tables):
+    from ecoshelf.plans.sqltext import publish_catalog_index_sql
+
+    base = request.getfixturevalue(tables)
+    expected = duck_over(base).execute(publish_catalog_index_sql()).fetchall()
+    assert_same_rows(jobs.publish_catalog_index(spark, base), expected)
+
+
 def test_publish_catalog_index_merges_to_the_new_build(spark, sf001):
     changes = jobs.publish_catalog_index(spark, sf001)
     actions = {r.action for r in changes.collect()}
