@@ -9,14 +9,6 @@ import pytest
 
 from ecoshelf.session import shared_dir
 
-DOC_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-
-
-def make_documents(spark, rows):
-    """``rows`` are (doc_id, text, lang, source)."""
-    return spark.createDataFrame([(i, t, la, s, None if t is None else len(t)) for i, t, la, s in rows], DOC_SCHEMA)
-
-
 @pytest.fixture
 def work_dir(spark):
     return f"{shared_dir(spark)}/tests/{uuid.uuid4().hex}"

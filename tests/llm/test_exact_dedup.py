@@ -3,7 +3,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 
-from conftest_llm import make_documents
+from samples import make_documents
 
 from ecoshelf.llm.exact_dedup import exact_groups, split_buckets
 

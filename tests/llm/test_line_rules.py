@@ -3,7 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from conftest_llm import make_documents
+from samples import make_documents
 
 from ecoshelf.llm.line_rules import clean_lines
 

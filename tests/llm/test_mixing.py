@@ -4,7 +4,7 @@ import re
 from collections import defaultdict
 
 import pytest
-from conftest_llm import make_documents
+from samples import make_documents
 
 from ecoshelf.llm.mixing import mix
 

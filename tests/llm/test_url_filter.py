@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import re
 
-from ecoshelf.llm.url_filter import RULES, SPAM_WORDS, build_cascade, judge_urls
+from ecoshelf.llm.url_filter import RULES, build_cascade, judge_urls
 
 URLS = [
     "https://Blog.Example.org/en/12#top", "http://example.org/es/", "http://example.org/es", "http://xexample.org/es/1",
@@ -21,7 +21,7 @@ def plain_verdict(url):
     ]
     if fits:
         return host, path, max(fits)[1], max(fits)[2]
-    return host, path, None, "block" if any(w in host for w in SPAM_WORDS) else "allow"
+    return host, path, None, "allow"
 
 
 def test_verdicts_equal_a_loop_over_the_rules(spark, work_dir):
