@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoshelf.operators import members as mem
 from ecoshelf.operators import points as ops
-from ecoshelf.session import run_dir
+from ecoshelf.session import read_if_written, run_dir
 from ecoshelf.sources.tables import SCHEMAS, read_table
 
 
@@ -38,11 +37,9 @@ def read_ledger(spark: SparkSession, tables_dir: str, appended_dir: str | None =
     """The point ledger: the stored table plus rows appended by settlement runs into ``appended_dir``."""
     ledger = read_table(spark, tables_dir, "point_ledger")
     if appended_dir:
-        try:
-            extra = spark.read.schema(SCHEMAS["point_ledger"]).parquet(appended_dir)
+        extra = read_if_written(spark, appended_dir, SCHEMAS["point_ledger"])
+        if extra is not None:
             ledger = ledger.unionByName(extra)
-        except AnalysisException:
-            pass
     return ledger
 
 
@@ -130,23 +127,31 @@ def approx_points_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def register_members(spark: SparkSession, tables_dir: str, members_dir: str | None = None) -> DataFrame:
     """Admit sign-ups: refuse empty fields, taken and repeated login ids; number and append new members.
 
-    Admitted sign-ups are appended to ``members_dir`` (the member table's new rows), skipping login ids a previous
-    run already appended there, so a rerun adds nothing; refused ones go to a table with their reason. Returns one
+    Admitted sign-ups are appended to ``members_dir`` (the member table's new rows). Members appended there earlier
+    count as members, so their login ids are taken and numbering goes on after them. Sign-ups that an earlier run
+    admitted keep their id and are not appended again; refused ones go to a table with their reason. Returns one
     decided row per sign-up.
     """
     out = run_dir(spark, "register_members")
     members_dir = members_dir or f"{out}/members_appends"
     members = read_table(spark, tables_dir, "members")
-    max_id = members.agg(F.max("id")).first()[0] or 0
-    decided_dir = f"{out}/decided"
-    mem.admit_signups(read_table(spark, tables_dir, "signups"), members, max_id).write.parquet(decided_dir)
-    decided = spark.read.parquet(decided_dir)
-    admitted = mem.new_members(decided)
-    try:
-        earlier = spark.read.parquet(members_dir).select("user_id")
-        admitted = admitted.join(earlier, "user_id", "left_anti")
-    except AnalysisException:
-        pass
+    signups = read_table(spark, tables_dir, "signups")
+    earlier = read_if_written(spark, members_dir)
+    if earlier is not None:
+        own = signups.select("user_id", F.col("submitted_at").alias("reg_date"))
+        others = earlier.join(own, ["user_id", "reg_date"], "left_anti")
+        taken = members.select("id", "user_id").unionByName(others.select("id", "user_id"))
+        max_id = members.select("id").unionByName(earlier.select("id")).agg(F.max("id")).first()[0] or 0
+        known = earlier.select("user_id", F.col("id").alias("_known"))
+        decided = mem.admit_signups(signups, taken, max_id).join(known, "user_id", "left").withColumn(
+            "member_id", F.when(F.col("outcome") == "admitted", F.coalesce("_known", "member_id"))
+        )
+    else:
+        max_id = members.agg(F.max("id")).first()[0] or 0
+        decided = mem.admit_signups(signups, members, max_id).withColumn("_known", F.lit(None).cast("long"))
+    decided.write.parquet(f"{out}/decided")
+    decided = spark.read.parquet(f"{out}/decided")
+    admitted = mem.new_members(decided.where("_known is null"))
     admitted.write.mode("append").parquet(members_dir)
     decided.where(F.col("outcome") != "admitted").select("signup_id", "user_id", "outcome").write.mode(
         "append"

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,3 +33,13 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     checkpoint and sinks when it restarts.
     """
     return f"{shared_dir(spark)}/ecoshelf/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def read_if_written(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or ``None`` if nothing was written there yet; any other fault is raised."""
+    try:
+        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without rows
+            return None
+        raise

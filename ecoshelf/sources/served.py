@@ -8,6 +8,7 @@ would, with anti-join and union.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +28,14 @@ class ServedCatalog:
         return f"{self.base}/_pointer"
 
     def current_version(self) -> int | None:
+        """The version that readers see; ``None`` only if no pointer was ever written, other faults are raised."""
         try:
-            row = self.spark.read.schema(POINTER_SCHEMA).json(self._pointer_path()).agg(F.max("version")).first()
-        except Exception:
-            return None
-        return None if row is None else row[0]
+            pointers = self.spark.read.schema(POINTER_SCHEMA).json(self._pointer_path())
+        except AnalysisException as fault:
+            if fault.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return pointers.agg(F.max("version")).first()[0]
 
     def read(self) -> DataFrame:
         """The catalog that readers see now (empty before the first publish)."""

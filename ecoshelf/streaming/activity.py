@@ -3,7 +3,7 @@
 Log lines arrive in ``log_id`` order. An event counts in the live windows only if it arrived at most the lateness
 limit after it was logged; that per-row rule is applied first. A redelivered line is an exact copy and arrives
 later, so among on-time copies the first is the one kept: ``dropDuplicatesWithinWatermark`` removes the rest while
-the watermark (on log time, as wide as the lateness limit) bounds both the dedupe state and the window state.
+the watermark bounds the dedupe state. The window state keeps one count per window and key.
 Window counts use Spark's stateful aggregation in update mode and go to a changelog sink.
 
 The enriched feed needs the first delivery of every line even when copies arrive days apart, so it works per
@@ -22,6 +22,7 @@ from ecoshelf.sources.tables import read_table, stream_path, stream_table
 from ecoshelf.streaming.sinks import BATCH, current_state, read_sink, run_until_caught_up, write_batch
 
 LATENESS = "10 minutes"
+WATERMARK_DELAY = "30 minutes"  # above the lateness limit, so that no on-time event is late for the watermark
 WINDOW = "15 minutes"
 SLIDE = "5 minutes"
 
@@ -31,11 +32,16 @@ def _log_stream(spark: SparkSession, tables_dir: str, source: str | None, max_fi
 
 
 def live_events(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """On-time valid events of a line stream, copies dropped, with ``event_ts`` for watermarking."""
+    """On-time valid events of a line stream, copies dropped, with their log time as ``event_ts``.
+
+    The watermark follows the earlier of log time and arrival, so a line dated in the future cannot push it ahead.
+    """
     parsed = valid_events(lines)
     on_time = parsed.where(F.col("received_at") <= F.col("log_tm") + F.expr(f"INTERVAL {lateness}"))
-    stamped = on_time.withColumn("event_ts", F.col("log_tm").cast("timestamp"))
-    return stamped.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["line"])
+    stamped = on_time.withColumn("event_ts", F.col("log_tm").cast("timestamp")).withColumn(
+        "seen_ts", F.least("log_tm", "received_at").cast("timestamp")
+    )
+    return stamped.withWatermark("seen_ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["line"])
 
 
 def windowed_activity(
@@ -129,7 +135,10 @@ def publish_activity(
             F.col("m_gender").alias("gender_kb"), F.col("m_region").alias("region_kb"), "line", "day",
         )
         write_batch(enriched, events_path, batch_id, extra_partitions=("day",))
-        written = spark.read.parquet(events_path).where(F.col(BATCH) == batch_id)
+        written = read_sink(spark, events_path)
+        if written is None:  # no batch had an event to publish yet
+            return
+        written = written.where(F.col(BATCH) == batch_id)
         archive = written.select(format_line(written).alias("value"))
         archive.write.mode("overwrite").text(f"{archive_path}/batch={batch_id}")
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecoshelf.session import read_if_written
+
 BATCH = "batch"
 
 
@@ -31,13 +32,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: Seque
 
 def read_sink(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """All batches of a sink, or ``None`` before its first batch."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, path, schema)
 
 
 def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
