@@ -5,9 +5,11 @@ interval has a Poisson process whose points carry a time, a weight and a signatu
 keeps its earliest point below the shingle's weight. Two texts then agree in a slot with the probability of their
 weighted Jaccard similarity. Intervals are left as soon as their next point is too late to matter.
 
-Bands of slots deal texts into buckets. In each bucket all texts are compared with one of them, its centre; those that
-are not similar to it go on to the next round with a centre of their own. Candidates are verified by the exact overlap
-of their shingle multisets, and links joined into classes.
+Bands of slots deal texts into buckets. In each bucket all texts are compared with one of them, the one that meets most
+other texts over all its buckets: the original of many edited copies is more like each of them than they are like each
+other. Texts that are not similar to it go on in finer buckets, made of two bands each, where only texts of different
+classes are compared; this is repeated until it joins no more classes. Candidates are verified by the exact overlap of
+their shingle multisets.
 """
 
 from __future__ import annotations
@@ -112,21 +114,71 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def verified(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """``pairs(key, centre, doc_id)`` whose shingle multisets overlap enough, as different (centre, doc_id)."""
+    """Those of ``pairs(centre, doc_id)`` whose shingle multisets overlap enough."""
     left = units.select(F.col("doc_id").alias("centre"), F.col("units").alias("_a"))
     right = units.select("doc_id", F.col("units").alias("_b"))
-    both = pairs.select("centre", "doc_id").distinct().join(right, "doc_id").join(left, "centre")
+    both = pairs.join(right, "doc_id").join(left, "centre")
     common = F.size(F.array_intersect("_a", "_b"))
     return both.where(common >= similarity * (F.size("_a") + F.size("_b") - common)).select("centre", "doc_id")
 
 
+def crowded(rows: DataFrame) -> DataFrame:
+    """``rows(doc_id, key)`` of buckets with several texts, and how many texts each one meets in all its buckets."""
+    shared = rows.join(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "key")
+    return shared.groupBy("doc_id").agg(F.sum("n").alias("met"), F.collect_list("key").alias("keys")).select(
+        "doc_id", "met", F.explode("keys").alias("key")
+    )
+
+
+def finer(rows: DataFrame) -> DataFrame:
+    """``rows(doc_id, key)`` with a key for every two keys of a text."""
+    keys = rows.groupBy("doc_id").agg(F.array_sort(F.collect_set("key")).alias("keys"))
+    return keys.select("doc_id", F.explode("keys").alias("a"), "keys").select(
+        "doc_id", "a", F.explode("keys").alias("b")
+    ).where("a < b").select("doc_id", F.xxhash64("a", "b").alias("key"))
+
+
+def in_different_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``pairs(centre, doc_id)`` without those that ``classes(link, group_link)`` has together."""
+    for end in ("centre", "doc_id"):
+        pairs = pairs.join(classes.select(F.col("link").alias(end), F.col("group_link").alias(f"_{end}")), end, "left")
+    return pairs.where("coalesce(_centre, centre) <> coalesce(_doc_id, doc_id)").select("centre", "doc_id")
+
+
+def linked_classes(firsts: DataFrame, buckets: DataFrame, units: DataFrame, work_dir: str, similarity: float) -> DataFrame:
+    """``link, group_link``: the smallest doc_id of the class of each text in ``firsts(doc_id)``."""
+    spark = firsts.sparkSession
+    rows, links, classes, turn = buckets, None, None, 0
+    while True:
+        rows = written(crowded(rows), f"{work_dir}/buckets_{turn}")
+        centres = rows.groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+        pairs = written(
+            rows.join(centres, "key").where("doc_id <> centre").select("key", "centre", "doc_id"), f"{work_dir}/pairs_{turn}"
+        )
+        asked = pairs.select("centre", "doc_id").distinct()
+        asked = asked if classes is None else in_different_classes(asked, classes)
+        found = written(verified(asked, units, similarity), f"{work_dir}/links_{turn}")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        ends = links.select(F.col("doc_id").alias("link"), F.col("centre").alias("product")).unionByName(
+            links.select(F.col("centre").alias("link"), F.col("centre").alias("product"))
+        )
+        classes = connected_components(spark, ends.select("link"), ends, f"{work_dir}/classes_{turn}")
+        left = pairs.join(found, ["centre", "doc_id"], "left_anti").select("doc_id", "key")
+        rows, turn = finer(left) if turn == 0 else left, turn + 1
+    alone = firsts.select(F.col("doc_id").alias("link"))
+    if classes is None:
+        return alone.withColumn("group_link", F.col("link"))
+    return alone.join(classes, "link", "left").select("link", F.coalesce("group_link", "link").alias("group_link"))
+
+
 def near_groups(docs: DataFrame, work_dir: str, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, kept`` for each row of ``docs(doc_id, text)``; other columns are ignored.
 
     A class holds texts that are linked by a similarity of at least ``similarity``, directly or through others; its id
     is the smallest doc_id in it, and that row is kept. Identical texts are always in one class, empty and null ones too.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
     sketches = written(
@@ -136,30 +188,8 @@ def near_groups(docs: DataFrame, work_dir: str, similarity: float = SIMILARITY)
     )
     copies = written(sketches.groupBy("digest").agg(F.min("doc_id").alias("first_id")), f"{work_dir}/copies")
     firsts = copies.select(F.col("first_id").alias("doc_id"))
-    open_rows = written(
-        sketches.select("doc_id", "bands").join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("key")),
-        f"{work_dir}/buckets_0",
-    )
-    units, links, turn = sketches.select("doc_id", "units"), None, 0
-    while True:
-        centres = open_rows.groupBy("key").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-        pairs = open_rows.join(centres.drop("n"), "key").where("doc_id <> centre")
-        pairs = written(pairs.select("key", "centre", "doc_id"), f"{work_dir}/pairs_{turn}")
-        if pairs.isEmpty():
-            break
-        found = written(verified(pairs, units, similarity), f"{work_dir}/links_{turn}")
-        links = found if links is None else links.unionByName(found)
-        turn += 1
-        open_rows = written(
-            pairs.join(found, ["centre", "doc_id"], "left_anti").select("doc_id", "key"), f"{work_dir}/buckets_{turn}"
-        )
-    if links is None:
-        classes = firsts.select(F.col("doc_id").alias("link"), F.col("doc_id").alias("group_link"))
-    else:
-        ends = links.select(F.col("doc_id").alias("link"), F.col("centre").alias("product")).unionByName(
-            links.select(F.col("centre").alias("link"), F.col("centre").alias("product"))
-        )
-        classes = connected_components(spark, firsts.select(F.col("doc_id").alias("link")), ends, f"{work_dir}/classes")
+    buckets = sketches.select("doc_id", "bands").join(firsts, "doc_id").select("doc_id", F.explode("bands").alias("key"))
+    classes = linked_classes(firsts, buckets, sketches.select("doc_id", "units"), work_dir, similarity)
     named = written(
         copies.join(classes, copies["first_id"] == classes["link"]).select("digest", F.col("group_link").alias("class_id")),
         f"{work_dir}/named",
