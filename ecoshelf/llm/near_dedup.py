@@ -7,9 +7,9 @@ weighted Jaccard similarity. Intervals are left as soon as their next point is t
 
 Bands of slots deal texts into buckets. In each bucket all texts are compared with one of them, the one that meets most
 other texts over all its buckets: the original of many edited copies is more like each of them than they are like each
-other. Texts that are not similar to it go on in finer buckets, made of two bands each, where only texts of different
-classes are compared; this is repeated until it joins no more classes. Candidates are verified by the exact overlap of
-their shingle multisets.
+other. That joins most classes cheaply. Then every pair of a bucket that is still in two classes is compared, in blocks
+of texts, so that no pair with a common bucket is left out however many dissimilar texts share it. Texts are compared by
+the exact overlap of their shingle multisets.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 5
 SLOTS = BANDS * ROWS
 ODD = np.uint64(0x9E3779B97F4A7C15)
+BLOCK = 500  # texts that are compared with each other at a time
+COMMON_COLUMN = 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -130,47 +132,103 @@ def crowded(rows: DataFrame) -> DataFrame:
     )
 
 
-def finer(rows: DataFrame) -> DataFrame:
-    """``rows(doc_id, key)`` with a key for every two keys of a text."""
-    keys = rows.groupBy("doc_id").agg(F.array_sort(F.collect_set("key")).alias("keys"))
-    return keys.select("doc_id", F.explode("keys").alias("a"), "keys").select(
-        "doc_id", "a", F.explode("keys").alias("b")
-    ).where("a < b").select("doc_id", F.xxhash64("a", "b").alias("key"))
+def overlaps(group: np.ndarray, sizes: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """How many units each two texts of the same ``group`` have in common, above the diagonal."""
+    n = len(sizes)
+    column = mix(np.repeat(group.view(np.uint64), sizes) * ODD + units.view(np.uint32))
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], np.repeat(np.arange(n), sizes)[order]
+    new = np.append(True, column[1:] != column[:-1])[: len(column)]
+    number = np.cumsum(new) - 1
+    often = np.bincount(number)[number]
+    few = (often > 1) & (often <= COMMON_COLUMN)
+    rare, text, pairs = number[few], owner[few], [np.zeros(0, np.int64)]
+    for apart in range(1, COMMON_COLUMN):
+        same = rare[apart:] == rare[:-apart]
+        pairs.append(text[:-apart][same] * n + text[apart:][same])
+    common = np.bincount(np.concatenate(pairs), minlength=n * n).reshape(n, n).astype(np.float32)
+    many = often > COMMON_COLUMN
+    wide, text = np.unique(number[many], return_inverse=True)[1], owner[many]
+    for begin in range(0, int(wide.max(initial=-1)) + 1, 4096):
+        part = slice(*np.searchsorted(wide, [begin, begin + 4096]))
+        holds = np.zeros((n, 4096), np.float32)
+        holds[text[part], wide[part] - begin] = 1
+        common += holds @ holds.T
+    return np.triu(common, 1)
 
 
-def in_different_classes(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``pairs(centre, doc_id)`` without those that ``classes(link, group_link)`` has together."""
-    for end in ("centre", "doc_id"):
-        pairs = pairs.join(classes.select(F.col("link").alias(end), F.col("group_link").alias(f"_{end}")), end, "left")
-    return pairs.where("coalesce(_centre, centre) <> coalesce(_doc_id, doc_id)").select("centre", "doc_id")
+def _block_links(similarity: float):
+    def run(rows: pa.Table) -> pa.Table:
+        """Links between similar texts of different classes, each to the first text that it is joined with."""
+        rows = rows.combine_chunks()
+        key, doc_id, group = (rows.column(c).to_numpy() for c in ("key", "doc_id", "class"))
+        lists = rows.column("units").combine_chunks()
+        sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        common = overlaps(key, sizes, lists.flatten().to_numpy(zero_copy_only=False))
+        a, b = np.nonzero((common > 0) & (common >= similarity * (sizes[:, None] + sizes - common)))
+        a, b = a[group[a] != group[b]], b[group[a] != group[b]]
+        first, before = np.arange(len(key)), None
+        while before is None or (first != before).any():
+            before = first.copy()
+            np.minimum.at(first, b, first[a])
+            np.minimum.at(first, a, first[b])
+        joined = np.flatnonzero(first != np.arange(len(key)))
+        return pa.table({"centre": doc_id[first[joined]], "doc_id": doc_id[joined]})
+    return run
+
+
+def compared(rows: DataFrame, units: DataFrame, work_dir: str, similarity: float) -> DataFrame:
+    """``centre, doc_id``: links that join all similar texts of different classes in ``rows(key, doc_id, class)``.
+
+    Small buckets are compared whole, many in a task. A larger one is cut into blocks, and each two blocks are a task of
+    their own. A class that fills blocks alone is not compared with itself.
+    """
+    buckets = rows.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("class").alias("_low"), F.max("class").alias("_high"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("_texts"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("_texts_too"),
+    ).where("_low < _high")
+    # buckets of the same texts are compared once
+    buckets = written(buckets.groupBy("n", "_texts", "_texts_too").agg(F.min("key").alias("key")).select("key", "n"), f"{work_dir}/mixed")
+    in_small = buckets.where(F.col("n") <= BLOCK).agg(F.sum("n")).first()[0] or 0
+    small = rows.join(buckets.where(F.col("n") <= BLOCK), "key").select(
+        F.pmod(F.xxhash64("key"), F.lit(in_small // BLOCK + 1)).alias("task"), "key", "doc_id", "class"
+    )
+    large = rows.join(buckets.where(F.col("n") > BLOCK), "key")
+    by_class = large.groupBy("key", "class").agg(F.count("*").alias("_size")).where(F.col("_size") > BLOCK)
+    large = large.join(by_class, ["key", "class"], "left").withColumn("alone", F.when(F.col("_size").isNotNull(), F.col("class")))
+    parts = F.ceil(F.coalesce("_size", "n") / BLOCK)
+    large = written(large.select(
+        "key", "doc_id", "class", "alone", F.xxhash64("alone", F.pmod(F.xxhash64("doc_id"), parts)).alias("block")
+    ), f"{work_dir}/blocks")
+    blocks = large.select("key", "block", "alone").distinct()
+    other = blocks.select("key", F.col("block").alias("_block"), F.col("alone").alias("_alone"))
+    tasks = blocks.join(other, "key").where("block <= _block and (alone is null or _alone is null or alone <> _alone)").select(
+        "key", F.xxhash64("key", "block", "_block").alias("task"), F.explode(F.array_distinct(F.array("block", "_block"))).alias("block")
+    )
+    dealt = small.unionByName(large.join(tasks, ["key", "block"]).select("task", "key", "doc_id", "class"))
+    return dealt.join(units, "doc_id").groupBy("task").applyInArrow(_block_links(similarity), "centre long, doc_id long")
 
 
 def linked_classes(firsts: DataFrame, buckets: DataFrame, units: DataFrame, work_dir: str, similarity: float) -> DataFrame:
     """``link, group_link``: the smallest doc_id of the class of each text in ``firsts(doc_id)``."""
-    spark = firsts.sparkSession
-    rows, links, classes, turn = buckets, None, None, 0
-    while True:
-        rows = written(crowded(rows), f"{work_dir}/buckets_{turn}")
-        centres = rows.groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
-        pairs = written(
-            rows.join(centres, "key").where("doc_id <> centre").select("key", "centre", "doc_id"), f"{work_dir}/pairs_{turn}"
-        )
-        asked = pairs.select("centre", "doc_id").distinct()
-        asked = asked if classes is None else in_different_classes(asked, classes)
-        found = written(verified(asked, units, similarity), f"{work_dir}/links_{turn}")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
+    def joined(links: DataFrame, name: str) -> DataFrame:
         ends = links.select(F.col("doc_id").alias("link"), F.col("centre").alias("product")).unionByName(
             links.select(F.col("centre").alias("link"), F.col("centre").alias("product"))
         )
-        classes = connected_components(spark, ends.select("link"), ends, f"{work_dir}/classes_{turn}")
-        left = pairs.join(found, ["centre", "doc_id"], "left_anti").select("doc_id", "key")
-        rows, turn = finer(left) if turn == 0 else left, turn + 1
-    alone = firsts.select(F.col("doc_id").alias("link"))
-    if classes is None:
-        return alone.withColumn("group_link", F.col("link"))
-    return alone.join(classes, "link", "left").select("link", F.coalesce("group_link", "link").alias("group_link"))
+        found = connected_components(firsts.sparkSession, ends.select("link"), ends, f"{work_dir}/{name}")
+        return firsts.join(found, firsts["doc_id"] == found["link"], "left").select(
+            F.col("doc_id").alias("link"), F.coalesce("group_link", "doc_id").alias("group_link")
+        )
+
+    rows = written(crowded(buckets), f"{work_dir}/buckets")
+    centres = rows.groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+    pairs = written(rows.join(centres, "key").where("doc_id <> centre").select("key", "centre", "doc_id"), f"{work_dir}/pairs")
+    links = written(verified(pairs.select("centre", "doc_id").distinct(), units, similarity), f"{work_dir}/links")
+    classes = joined(links, "classes").select(F.col("link").alias("doc_id"), F.col("group_link").alias("class"))
+    # the centres have met all texts of their buckets
+    rest = written(pairs.select("key", "doc_id").join(classes, "doc_id"), f"{work_dir}/rest")
+    more = written(compared(rest, units, work_dir, similarity), f"{work_dir}/more_links")
+    return joined(links.unionByName(more), "all_classes")
 
 
 def near_groups(docs: DataFrame, work_dir: str, similarity: float = SIMILARITY) -> DataFrame:

@@ -12,7 +12,7 @@ from samples import make_documents
 
 from ecoshelf.llm.common import held_out
 from ecoshelf.llm.language_id import forward, languages_of
-from ecoshelf.llm.near_dedup import near_groups
+from ecoshelf.llm.near_dedup import linked_classes, near_groups
 from ecoshelf.llm.packing import VOCABULARY, pack, window_ends
 from ecoshelf.llm.pitman_yor import model_scores
 from ecoshelf.llm.quality_model import AdditiveModel, quality_scores
@@ -71,6 +71,21 @@ def test_near_groups_equal_all_pairs(spark, odd_rows, work_dir):
     assert near_groups(make_documents(spark, []), work_dir + "b").count() == 0
 
 
+def test_similar_pairs_are_found_among_many_dissimilar_texts(spark, work_dir):
+    """One bucket with a text that resembles no other, 400 pairs of near copies and a large class."""
+    units = {0: list(range(60))}
+    for i in range(400):  # 60 units of the common page and 40 of their own
+        own = [*range(60), *range(1000 + 40 * i, 1040 + 40 * i)]
+        units |= {1 + i: own, 1001 + i: [*own[:-1], 90_000 + i]}
+    units |= {3000 + i: [*range(50_000, 50_100), 60_000 + i] for i in range(600)}
+    rows = spark.createDataFrame(list(units.items()), "doc_id long, units array<int>")
+    keys = [(i, 1) for i in units] + [(i, 2) for i in units if i >= 3000] + [(i, k) for k in range(3, 999) for i in (0, k % 400 + 1)]
+    buckets = spark.createDataFrame(keys, "doc_id long, key long")
+    got = linked_classes(rows.select("doc_id"), buckets, rows, work_dir, 0.8).collect()
+    expected = {i: 0 if i == 0 else i % 1000 if i < 3000 else 3000 for i in units}
+    assert {r.link: r.group_link for r in got} == expected and len(got) == len(units)
+
+
 def test_packed_pieces_hold_every_token_once(spark, odd_rows, work_dir):
     import os
 
