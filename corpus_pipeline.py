@@ -6,6 +6,8 @@ one returns the packed pieces. Between stages the rows are written as Parquet, s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,30 +20,50 @@ from ecoshelf.llm.packing import pack
 from ecoshelf.session import run_dir
 
 
+def by_content(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that is never null and differs between texts with the same one."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def one_of_each(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame], group: str, work_dir: str, last: bool) -> DataFrame:
+    """One row of each ``group`` that ``find_groups`` makes: that with the largest doc_id if ``last``, else the smallest.
+
+    Rows get a key of their own, so those without a doc_id and those that repeat as a whole count like any other. A row
+    with a doc_id goes before one without.
+    """
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work_dir}/rows")
+    groups = find_groups(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    rank = F.struct("doc_id", "_row") if last else F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    best = (F.max_by if last else F.min_by)("_row", rank)
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(best.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in no language: those that are null or have no letter."""
-    found = languages_of(docs, run_dir(spark, "pipeline_language"))
-    return docs.join(found.where("lang_pred <> 'und'").select("doc_id").distinct(), "doc_id", "left_semi")
+    found = languages_of(by_content(docs), run_dir(spark, "pipeline_language"))
+    known = found.where("lang_pred <> 'und'").select(F.col("doc_id").alias("_content")).distinct()
+    return docs.join(known, F.xxhash64(docs["doc_id"], docs["text"]) == known["_content"], "left_semi")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of identical texts."""
-    kept = exact_groups(docs, run_dir(spark, "pipeline_exact")).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    out = run_dir(spark, "pipeline_exact")
+    return one_of_each(docs, lambda rows: exact_groups(rows, out), "keep_id", out, last=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one of each class of nearly identical texts."""
-    kept = near_groups(docs, run_dir(spark, "pipeline_near")).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    out = run_dir(spark, "pipeline_near")
+    return one_of_each(docs, lambda rows: near_groups(rows, out), "class_id", out, last=False)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat, cut or leave out documents so that every source has its share of the words."""
-    taken = mix(docs, run_dir(spark, "pipeline_mix")).where("taken > 0")
-    taken = taken.groupBy("doc_id").agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
+    taken = mix(by_content(docs), run_dir(spark, "pipeline_mix")).where("taken > 0")
+    taken = taken.groupBy(F.col("doc_id").alias("_content")).agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
     times = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))
-    copies = docs.join(taken, "doc_id").withColumn("_copy", F.explode(times))
+    copies = docs.join(taken, F.xxhash64(docs["doc_id"], docs["text"]) == taken["_content"]).withColumn("_copy", F.explode(times))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     begin = F.array_join(F.slice(words, F.lit(1), left.cast("int")), "")
