@@ -6,6 +6,10 @@ documents are looked at again. A task gets all segments of an anchor and sorts t
 column by column: each round puts one more symbol in front of every segment's suffix and updates the collection's
 Burrows-Wheeler transform. As segments are short, there are few rounds however long the documents are. Neighbouring
 suffixes with a common prefix of 50 bytes are the same passage, which the smallest doc_id owns.
+
+Where a passage is very common, the segments at its edges differ from text to text, so an anchor's collection would grow
+with the corpus. Segments of such anchors are not collected: each passage in them is a key of its own, for which map
+tasks already combine the smallest doc_id.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoshelf.llm.common import read_documents, written
@@ -25,6 +29,7 @@ PASSAGE = 50
 GRAM = 16  # bytes of the strings whose smallest hash is the anchor
 SPREAD = PASSAGE - GRAM + 1
 MOST_STARTS = 48  # passages in a segment
+MOST_SEGMENTS = 2000  # of an anchor that are sorted together
 
 SPOTS = "anchor long, doc_id long, begin int, starts int"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -102,8 +107,14 @@ def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = []
             for doc_id, text, spots in whole.iloc[at : at + 500].itertuples(index=False):
                 data = text.encode("utf-8", "replace")
-                rows += [(s["anchor"], doc_id, s["begin"], data[s["begin"] : s["begin"] + s["starts"] + PASSAGE - 1]) for s in spots]
-            yield pd.DataFrame(rows, columns=["anchor", "doc_id", "begin", "segment"])
+                rows += [(s["anchor"], s["common"], doc_id, s["begin"], data[s["begin"] : s["begin"] + s["starts"] + PASSAGE - 1]) for s in spots]
+            yield pd.DataFrame(rows, columns=["anchor", "common", "doc_id", "begin", "segment"])
+
+
+def _stretches(doc_id: int, begin: int, owners: np.ndarray) -> list[tuple[int, int, int]]:
+    """(doc_id, first byte, end) of what goes from a segment whose passages have these ``owners``."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], owners < doc_id, [0]])))
+    return [(doc_id, begin + a, begin + b + PASSAGE - 1) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
 
 
 def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,9 +129,7 @@ def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = dict(zip(owner, passage_owners(list(owner), np.array(list(owner.values()), np.int64))))
         rows = []
         for doc_id, begin, segment in zip(batch["doc_id"], batch["begin"], batch["segment"]):
-            gone = np.concatenate([[0], found[segment] < doc_id, [0]])
-            edges = np.flatnonzero(np.diff(gone))
-            rows += [(doc_id, begin + a, begin + b + PASSAGE - 1) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+            rows += _stretches(doc_id, begin, found[segment])
         yield pd.DataFrame(rows, columns=["doc_id", "first", "past"])
         new_last = batch["anchor"].iloc[-1]
         tail = batch[batch["anchor"] == new_last]
@@ -130,6 +139,40 @@ def _covered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = new_last
 
 
+def _owned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = [x for doc_id, begin, owners in batch.itertuples(index=False) for x in _stretches(doc_id, begin, owners)]
+        yield pd.DataFrame(rows, columns=["doc_id", "first", "past"])
+
+
+def shared_segments(docs: DataFrame, work_dir: str, most_segments: int = MOST_SEGMENTS) -> DataFrame:
+    """``anchor, common, doc_id, begin, segment`` for anchors of several documents; ``common`` if over ``most_segments``."""
+    spots = written(docs.where("doc_id is not null").mapInPandas(_spots, SPOTS), f"{work_dir}/spots")
+    groups = spots.groupBy("anchor").agg(F.min("doc_id").alias("_least"), F.max("doc_id").alias("_most"), F.count("*").alias("_n"))
+    groups = groups.where("_least < _most").select("anchor", (F.col("_n") > most_segments).alias("common"))
+    shared = spots.join(groups, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.struct("anchor", "common", "begin", "starts")).alias("spots")
+    )
+    segments = docs.where("text is not null").join(shared, "doc_id").mapInPandas(
+        _segments, "anchor long, common boolean, doc_id long, begin int, segment binary"
+    )
+    return written(segments, f"{work_dir}/segments")
+
+
+def common_spans(segments: DataFrame, work_dir: str) -> DataFrame:
+    """``doc_id, first, past``: what goes from ``segments(doc_id, begin, segment)``, with each passage as a key."""
+    different = segments.where(F.octet_length("segment") >= PASSAGE).groupBy("segment").agg(F.min("doc_id").alias("doc_id"))
+    different = written(different.withColumn("number", F.monotonically_increasing_id()), f"{work_dir}/different")
+    starts = F.sequence(F.lit(1), F.octet_length("segment") - PASSAGE + 1)
+    passages = different.select("number", "doc_id", F.explode(starts).alias("at"), "segment").select(
+        "number", "doc_id", "at", F.substring("segment", F.col("at"), F.lit(PASSAGE)).alias("passage")
+    )
+    owners = passages.groupBy("passage").agg(F.min("doc_id").alias("owner"))
+    owned = passages.join(owners, "passage").groupBy("number").agg(F.array_sort(F.collect_list(F.struct("at", "owner"))).alias("owners"))
+    owned = different.select("number", "segment").join(owned, "number").select("segment", F.col("owners.owner").alias("owners"))
+    return segments.join(owned, "segment").select("doc_id", "begin", "owners").mapInPandas(_owned, "doc_id long, first int, past int")
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for whole in batches:
         rows = []
@@ -148,23 +191,17 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def without_repeats(docs: DataFrame, work_dir: str) -> DataFrame:
+def without_repeats(docs: DataFrame, work_dir: str, most_segments: int = MOST_SEGMENTS) -> DataFrame:
     """What is left of each row of ``docs(doc_id, text)`` without passages of documents with a smaller doc_id.
 
     Passages are judged on the input. A null text is empty; texts below ``PASSAGE`` bytes stay whole; rows with equal
     doc_id never remove each other's text. Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    same = Window.partitionBy("anchor")
-    spots = docs.where("doc_id is not null").mapInPandas(_spots, SPOTS)
-    shared = spots.withColumn("_least", F.min("doc_id").over(same)).withColumn("_most", F.max("doc_id").over(same))
-    shared = shared.where("_least < _most").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "begin", "starts")).alias("spots"))
-    segments = docs.where("text is not null").join(shared, "doc_id").mapInPandas(
-        _segments, "anchor long, doc_id long, begin int, segment binary"
-    )
-    spans = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInPandas(
+    segments = shared_segments(docs, work_dir, most_segments)
+    spans = segments.where("not common").drop("common").repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInPandas(
         _covered, "doc_id long, first int, past int"
-    )
+    ).unionByName(common_spans(segments.where("common"), work_dir))
     spans = written(spans, f"{work_dir}/spans").groupBy("doc_id").agg(F.collect_list(F.struct("first", "past")).alias("spans"))
     return docs.join(spans, "doc_id", "left").mapInPandas(_cut, RESULT)
 
