@@ -24,8 +24,6 @@ from ecoshelf.session import run_dir
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 2_000_000
-QUERY_TERMS = 16  # the rarest terms of a seed are its query
-NEIGHBOURS = 16  # asked for at a time
 K1, B = 1.2, 0.75
 CACHED_WORDS = 400_000
 VOCABULARY = "word_bpe_49k.json"
@@ -90,19 +88,17 @@ class Index:
         by_term = np.argsort(term, kind="stable")
         self.docs, self.weights = doc[by_term], weight[by_term]
         self.term_at = np.concatenate([[0], np.cumsum(spread)])
-        self.terms = term[np.lexsort((-rarity[term], doc))]
+        self.terms = term
         self.doc_at = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=len(texts)))])
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Up to ``NEIGHBOURS`` unused texts that share a query term with ``seed``, the best first."""
-        scores = np.zeros(len(unused))
-        for term in self.terms[self.doc_at[seed] : min(self.doc_at[seed] + QUERY_TERMS, self.doc_at[seed + 1])]:
-            postings = slice(self.term_at[term], self.term_at[term + 1])
-            scores[self.docs[postings]] += self.weights[postings]
-        scores *= unused
-        top = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
-        top = top[scores[top] > 0]
-        return top[np.lexsort((top, -scores[top]))]
+        """All unused texts that share a term with ``seed``, the best first."""
+        terms = self.terms[self.doc_at[seed] : self.doc_at[seed + 1]]
+        begin, sizes = self.term_at[terms], self.term_at[terms + 1] - self.term_at[terms]
+        at = np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)
+        scores = np.bincount(self.docs[at], self.weights[at], len(unused)) * unused
+        found = np.flatnonzero(scores > 0)
+        return found[np.argsort(-scores[found], kind="stable")]
 
 
 def packing_order(texts: list[np.ndarray], window: int = WINDOW) -> list[int]:
