@@ -17,6 +17,11 @@ WINDOW = 5
 
 # A line fails if more than this share of its words end in a symbol or in repeated marks, or stand between bars.
 MAX_MARKED_WORDS = 0.3
+SENTENCE_MARKS = r".,;:!?\u2026\u3002\u3001\uff0c\uff01\uff1f\u060c\u061f\u06d4\u0964\u0e2f"
+UNMARKED_WORDS = 10  # a line of so many words without a sentence mark is a list; shorter ones may be headings
+# Menus: lines of a few words without a sentence mark, so many in a row, or one line of mostly capitalized words.
+ENTRY_WORDS, MENU_LINES = 4, 3
+MENU_WORDS, MENU_CAPITALS = 4, 0.7
 # Words that give a line away as boilerplate of a page rather than of its text.
 BOILERPLATE = (
     "all rights reserved", "terms of use", "privacy policy", "cookie policy", "accept cookies", "enable javascript",
@@ -65,11 +70,25 @@ def with_text_facts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line reads like text: its punctuation, then signs of navigation, then boilerplate."""
+    """Whether a line by itself reads like text: its symbols and sentence marks, then navigation, then boilerplate."""
     words = F.regexp_count(line, F.lit(WORD))
     marked = F.regexp_count(line, F.lit(r"[#*$%&|<>]+(?=[\x20\x09-\x0D]|$)|[!?]{2,}"))
+    unmarked = ~F.rlike(line, F.lit(f"[{SENTENCE_MARKS}]"))
+    capitals = F.regexp_count(line, F.lit(r"(?<![^\x20\x09-\x0D])\p{Lu}"))
+    menu = (words >= MENU_WORDS) & (capitals >= MENU_CAPITALS * words)
     short_boilerplate = (words <= BOILERPLATE_MAX_WORDS) & F.rlike(F.lower(line), F.lit("|".join(BOILERPLATE)))
-    return (marked <= MAX_MARKED_WORDS * words) & ~short_boilerplate
+    return (marked <= MAX_MARKED_WORDS * words) & ~(unmarked & ((words >= UNMARKED_WORDS) | menu)) & ~short_boilerplate
+
+
+def in_menu(lines: Column) -> Column:
+    """For each of ``lines`` whether it stands in a run of menu entries; blank lines do not end a run."""
+    blank, word = r"[\x20\x09-\x0D]", rf"[^\x20\x09-\x0D{SENTENCE_MARKS}]+"
+    entry = rf"^{blank}*+{word}(?:{blank}++{word}){{0,{ENTRY_WORDS - 1}}}{blank}*$"
+    kinds = F.transform(lines, lambda x: F.when(F.rlike(x, F.lit(entry)), "e").when(F.rlike(x, F.lit(WORD)), "t").otherwise("b"))
+    runs = F.regexp_extract_all(F.array_join(kinds, ""), F.lit("e[eb]*|[tb]+"), F.lit(0))
+    return F.flatten(F.transform(runs, lambda r: F.array_repeat(
+        F.char_length(F.translate(r, "tb", "")) >= MENU_LINES, F.char_length(r)
+    )))
 
 
 def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
@@ -80,7 +99,9 @@ def clean_lines(docs: DataFrame, max_lost: float = MAX_LOST) -> DataFrame:
     counted as lost. Other columns are ignored.
     """
     facts = with_text_facts(docs.select("doc_id", "text"))
-    lines = facts.withColumn("_good", F.filter(F.split("_text", "\n", -1), line_passes))
+    split = F.split("_text", "\n", -1)
+    outside = F.zip_with(split, in_menu(split), lambda x, menu: F.when(~menu | ~F.rlike(x, F.lit(WORD)), x))
+    lines = facts.withColumn("_good", F.filter(outside, lambda x: x.isNotNull() & line_passes(x)))
     cleaned = lines.withColumn("clean_text", F.array_join("_good", "\n"))
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")

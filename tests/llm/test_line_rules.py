@@ -43,3 +43,19 @@ def test_bad_lines_go_and_texts_that_lose_too_much_are_rejected(spark):
     assert rows[1].kept and rows[1].clean_text == f"{good}\n\nA second line, no marks."
     assert not rows[2].kept and not rows[2].base_failed and rows[2].clean_text == "short words here"
     assert not rows[3].kept
+
+
+def test_menus_without_bars_go(spark):
+    good = "The river runs past the old mill and the boats wait there until the evening."
+    entries = ["Home", "About us", "Contact", "Our shops", "Opening hours", "Press", "Jobs", "Gift cards", "Help", "Returns"]
+    unmarked = "red green blue white black yellow brown orange purple pink"
+    docs = make_documents(spark, [
+        (1, "\n".join(entries), None, None), (2, " ".join(x.title() for x in entries), None, None),
+        (3, "\n".join(["A short heading", good, "", *entries[:2], "", entries[2], good]), None, None),
+        (4, f"{good}\n{unmarked}\n{good}", None, None), (5, f"Home\nContact\n{good}", None, None),
+    ])
+    rows = {r.doc_id: r for r in clean_lines(docs).collect()}
+    assert not rows[1].kept and not rows[1].base_failed and rows[1].clean_text == ""
+    assert not rows[2].kept and not rows[2].base_failed and rows[2].clean_text == ""
+    assert rows[3].clean_text == f"A short heading\n{good}\n\n\n{good}"
+    assert rows[4].clean_text == f"{good}\n{good}" and rows[5].clean_text == f"Home\nContact\n{good}"
