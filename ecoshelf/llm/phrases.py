@@ -92,30 +92,33 @@ def count_runs(texts: DataFrame, length: int, frequent: np.ndarray | None) -> Da
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in by_language(batches):
-            tokens = text.replace(b".", b" . ").split()
-            numbers = {b".": 0}  # a lone full stop stands between pieces
-            ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in tokens), np.int64, len(tokens))
-            del tokens
-            words = list(numbers)
+            padded = pa.array([b" . " + text.replace(b".", b" . ") + b" . "], pa.binary()).cast(pa.string())
+            tokens = pc.ascii_split_whitespace(padded).flatten()[1:-1].dictionary_encode()
+            ids, words = tokens.indices.to_numpy().astype(np.int64), tokens.dictionary  # 0 is the stop between pieces
             at = np.arange(max(len(ids) - length + 1, 0))
             inside = np.ones(len(at), bool)
             for i in range(length):
                 inside &= ids[i : i + len(at)] > 0
             if shared is not None:
-                run = run_hashes(lang, word_hashes(words)[ids], length - 1)
+                run = run_hashes(lang, word_hashes(words.cast(pa.binary()).to_pylist())[ids], length - 1)
                 known = np.ones(len(run), bool)
                 for place in table_places(run):
                     known &= (shared.value[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63)).astype(np.int64)) & 1 > 0
                 inside &= known[:-1] & known[1:]
             at = at[inside]
-            code = ids[at]
+            code, heads = ids[at], []
             for i in range(1, length):
                 if i > 1:
-                    code = np.unique(code, return_inverse=True)[1]
+                    head, code = np.unique(code, return_inverse=True)
+                    heads.append(head)
                 code = code * len(words) + ids[at + i]
-            _, first, n = np.unique(code, return_index=True, return_counts=True)
-            columns = [pa.array(words, pa.binary()).take(pa.array(ids[at[first] + i])) for i in range(length)]
-            phrases = (pc.binary_join_element_wise(*columns, b" ") if length > 1 else columns[0]).cast(pa.string())
+            code, n = np.unique(code, return_counts=True)
+            columns = []
+            for i in range(1, length):
+                columns.insert(0, words.take(pa.array(code % len(words))))
+                code = code // len(words)
+                code = heads.pop()[code] if heads else code
+            phrases = pc.binary_join_element_wise(words.take(pa.array(code)), *columns, " ")
             for start in range(0, len(n), 50_000):
                 part = slice(start, start + 50_000)
                 yield pa.record_batch({"lang": pa.array([lang] * len(n[part]), pa.string()), "phrase": phrases[part], "n": n[part]})
