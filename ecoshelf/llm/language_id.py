@@ -29,6 +29,8 @@ TRAINING_ROWS = 20_000  # labelled documents that the probabilities are fitted o
 ROUNDS = 2
 SMOOTHING = 0.1
 CACHED_WORDS = 300_000
+GROUP = 500  # texts whose words are held at once
+BYTE_SCALE = 1e4  # every byte counts so many times its probability until the end, which keeps rare words above zero
 
 Pieces = dict[bytes, int]
 
@@ -41,7 +43,10 @@ def read_pieces(path: str) -> Pieces:
 
 
 def words_of(text: str | None) -> list[str]:
-    return LETTERS.findall((text or "").lower())
+    words = LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()  # fractions and the like are no letters
 
 
 def _spans(word: str) -> list[bytes]:
@@ -68,15 +73,15 @@ def forward(spans: list[bytes], pieces: Pieces, probs: np.ndarray, counts: np.nd
         ahead = np.zeros((length + 1, len(group), probs.shape[1]))
         ahead[0] = 1
         for (start, end), ids in used.items():
-            ahead[end] += ahead[start] * probs[ids]
-        out[rows] = np.log(ahead[length])
+            ahead[end] += ahead[start] * probs[ids] * BYTE_SCALE ** (end - start)
+        out[rows] = np.log(ahead[length]) - length * np.log(BYTE_SCALE)
         if counts is not None:
             behind = np.zeros_like(ahead)
             behind[length] = weights[rows] / ahead[length]
             for (start, end), ids in reversed(used.items()):
-                behind[start] += behind[end] * probs[ids]
+                behind[start] += behind[end] * probs[ids] * BYTE_SCALE ** (end - start)
             for (start, end), ids in used.items():
-                np.add.at(counts, ids, ahead[start] * probs[ids] * behind[end])
+                np.add.at(counts, ids, ahead[start] * probs[ids] * behind[end] * BYTE_SCALE ** (end - start))
     return out
 
 
@@ -144,7 +149,7 @@ def identify(docs: DataFrame, model, pieces: Pieces) -> DataFrame:
         (languages, probs, prior), known = shared.value
         rows: dict[str, int] = {}
         table = np.zeros((0, len(languages)))
-        for batch in batches:
+        for batch in (whole[i : i + GROUP] for whole in batches for i in range(0, len(whole), GROUP)):
             texts = [words_of(t) for t in batch["text"]]
             if len(rows) > CACHED_WORDS:
                 rows, table = {}, table[:0]
@@ -165,7 +170,7 @@ def identify(docs: DataFrame, model, pieces: Pieces) -> DataFrame:
                 shares = np.exp(logs - logs.max())
                 best.append(languages[int(logs.argmax())])
                 scores.append(float(shares.max() / shares.sum()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": best, "score": scores})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "lang_pred": best, "score": scores})
 
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, lang_pred string, score double")
 
