@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ END_ID = 2
 SHARD_TOKENS = 2_000_000
 K1, B = 1.2, 0.75
 CACHED_WORDS = 400_000
+MARKS = b".,;:!?"
 VOCABULARY = "word_bpe_49k.json"
 
 PIECES = (
@@ -34,7 +36,10 @@ PIECES = (
 
 
 class WordEncoder:
-    """Token ids of texts as 16-bit numbers. The vocabulary never joins words, so each different word is encoded once."""
+    """Token ids of texts as 16-bit numbers. The vocabulary never joins words, so each different word is encoded once.
+
+    When ``CACHED_WORDS`` new words have come in, those not met since the last time are forgotten.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,21 +47,39 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Make all ``words`` known. A mark after an ASCII letter or digit is a token of its own, whatever comes before it."""
+        known, older = self.known, self.older
+        met = words & older.keys()
+        known.update(zip(met, map(older.__getitem__, met)))
+        parts = {w: (w[:-1].lower(), w[-1:]) for w in words - met if w[-1:] in MARKS and w[-2:-1].isalnum()}
+        simple = (words - met - parts.keys()) | {part for pair in parts.values() for part in pair}
+        new = list(simple - known.keys())
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u2").tobytes()
+        for word, (stem, mark) in parts.items():
+            known[word] = known[stem] + known[mark]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode("utf-8", "replace").split() for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list({w for words in split for w in words if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u2").tobytes()
+            self.known, self.older = {}, self.known
+        self._learn({w for words in split for w in words if w not in self.known})
         end = np.array([END_ID], "<u2").tobytes()
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process, which serves one task after the other."""
+    return WordEncoder(path)
+
+
 def _tokenized(path: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         for whole in batches:
             for begin in range(0, len(whole), 1000):
                 batch = whole.iloc[begin : begin + 1000]
