@@ -1,10 +1,7 @@
-"""Keyword search over the catalog as a batch join: a term table, BM25 scores and the best rows per query.
+"""Keyword search over the catalog as a batch job, the catalog's term table and reports on what people search.
 
-The catalog is turned into postings (field, term, document, term frequency, field length); the logged queries into
-(query key, term). Scoring is an equi-join on term followed by sums per (query key, document, field) and a maximum
-over fields, so no query ever meets a document that shares no term with it. Queries are first collapsed to their
-distinct term sets (a few keywords dominate the log), scored once per set, cut to the top k, and only then joined
-back to the individual queries.
+Logged queries are first collapsed to their distinct term sets (a few keywords dominate the log), answered once per set
+from the search index, and only then joined back to the individual queries.
 """
 
 from __future__ import annotations
@@ -13,24 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecoshelf.functions.text import normalized_keyword, query_terms, tokens
-from ecoshelf.operators.joins import broadcast_if_small, spread
-
-FIELDS = ("title", "volume")
-K1 = 1.2
-B = 0.75
-TOP_K = 30
-SCORE_DIGITS = 6
-
-
-def catalog_documents(catalog: DataFrame) -> DataFrame:
-    """Catalog rows with ``doc``, a numeric id increasing in (title, volume) order.
-
-    Ids come from a range-partitioned sort, so they are assigned in parallel; equal ids order equal to the rows'
-    (title, volume), which lets ranking break ties on one number. Write the result before using it twice.
-    """
-    return catalog.select("title", "volume", "id").orderBy("title", "volume").withColumn(
-        "doc", F.monotonically_increasing_id()
-    )
+from ecoshelf.operators.search_index import FIELDS, TOP_K, SearchIndex, best_rows, field_lengths
 
 
 def postings(docs: DataFrame, fields=FIELDS) -> DataFrame:
@@ -48,17 +28,6 @@ def postings(docs: DataFrame, fields=FIELDS) -> DataFrame:
     return out
 
 
-def field_lengths(catalog: DataFrame, fields=FIELDS) -> DataFrame:
-    """Rows and mean token count per field over the whole catalog (token-less rows count 0)."""
-    parts = [
-        catalog.select(F.lit(f).alias("field"), F.size(tokens(F.col(f))).alias("len")) for f in fields
-    ]
-    allf = parts[0]
-    for p in parts[1:]:
-        allf = allf.unionByName(p)
-    return allf.groupBy("field").agg(F.count(F.lit(1)).alias("docs"), F.avg("len").alias("avg_len"))
-
-
 def _with_doc(catalog: DataFrame) -> DataFrame:
     return catalog if "doc" in catalog.columns else catalog.withColumn("doc", F.monotonically_increasing_id())
 
@@ -81,50 +50,14 @@ def split_queries(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, refused
 
 
-def weighted_postings(docs: DataFrame, fields=FIELDS, k1=K1, b=B) -> DataFrame:
-    """Per (term, field, doc): the term's BM25 weight in that field. Depends on the catalog only."""
-    post = postings(docs, fields)
-    per_term = post.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    stats = per_term.join(F.broadcast(field_lengths(docs, fields)), "field")
-    return post.join(stats, ["field", "term"]).withColumn(
-        "w",
-        F.log(1 + (F.col("docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-        * F.col("tf") * (k1 + 1)
-        / (F.col("tf") + k1 * (1 - b + b * F.col("len") / F.col("avg_len"))),
-    ).select("term", "field", "doc", "w")
-
-
-def score_weighted(term_sets: DataFrame, weighted: DataFrame, fields=FIELDS) -> DataFrame:
-    """Score per (qkey, doc): per field the sum of matching term weights, then the better field.
-
-    Both field sums come out of one aggregation keyed by numbers and the query key.
-    """
-    wanted = term_sets.select("qkey", F.explode("terms").alias("term")).distinct()
-    hits = spread(weighted).join(broadcast_if_small(wanted), "term")
-    sums = [F.sum(F.when(F.col("field") == f, F.col("w"))).alias(f"_s_{f}") for f in fields]
-    per_doc = hits.groupBy("qkey", "doc").agg(*sums)
-    return per_doc.select("qkey", "doc", F.greatest(*[F.col(f"_s_{f}") for f in fields]).alias("score"))
-
-
-def top_hits(scored: DataFrame, key: str = "qkey", k: int = TOP_K) -> DataFrame:
-    """The ``k`` best docs per key by rounded score, ties by doc order (title, volume); trimmed before shuffles."""
-    w = Window.partitionBy(key).orderBy(F.round("score", SCORE_DIGITS).desc(), F.col("doc"))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-
-
-def search_catalog(
-    queries: DataFrame, docs: DataFrame, k: int = TOP_K, weighted: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
+def search_catalog(queries: DataFrame, index: SearchIndex, k: int = TOP_K) -> tuple[DataFrame, DataFrame]:
     """The best ``k`` catalog rows of every accepted query, and the refused queries.
 
-    ``docs`` comes from :func:`catalog_documents` (written once); ``weighted`` may carry its precomputed
-    :func:`weighted_postings`. Catalog columns are fetched only for the final top ``k`` rows.
+    Catalog columns are fetched only for the final top ``k`` rows.
     """
     accepted, refused = split_queries(queries)
-    term_sets = accepted.select("qkey", "terms").dropDuplicates(["qkey"])
-    weights = weighted if weighted is not None else weighted_postings(docs)
-    best = top_hits(score_weighted(term_sets, weights), "qkey", k)
-    named = best.join(docs.select("doc", "title", "volume", "id"), "doc")
+    best = best_rows(accepted.select("qkey", "terms").dropDuplicates(["qkey"]), index, k)
+    named = best.join(index.docs.select("doc", "title", "volume", "id"), "doc")
     hits = accepted.select("query_id", "qkey").join(named, "qkey").select(
         "query_id", F.col("rank").cast("int"), "title", "volume", "id", "score"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ecoshelf.operators import search as ops
+from ecoshelf.operators.search_index import write_index
 from ecoshelf.plans.catalog import build_catalog, catalog_frame
 from ecoshelf.session import run_dir
 from ecoshelf.sources.tables import read_table
@@ -17,26 +18,16 @@ def term_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 30 best catalog rows for every logged query; refused queries are written with their id.
 
-    The catalog is built and written first, then numbered into a document table and its weighted postings, so
-    scoring reads stable tables instead of recomputing the catalog.
+    The catalog is built and indexed first, so that scoring reads stable tables instead of recomputing it.
     """
-    catalog = build_catalog(spark, tables_dir)
     out = run_dir(spark, "search_catalog")
-    docs, weighted = prepare_index(spark, catalog, out)
-    hits, refused = ops.search_catalog(read_table(spark, tables_dir, "search_queries"), docs, ops.TOP_K, weighted)
+    index = write_index(spark, build_catalog(spark, tables_dir), f"{out}/index")
+    hits, refused = ops.search_catalog(read_table(spark, tables_dir, "search_queries"), index)
     refused.write.parquet(f"{out}/refused")
     hits.write.parquet(f"{out}/hits")
     return spark.read.parquet(f"{out}/hits")
 
 
-def prepare_index(spark: SparkSession, catalog: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Write the numbered catalog documents and their weighted postings below ``out``; return both."""
-    ops.catalog_documents(catalog).write.mode("overwrite").parquet(f"{out}/docs")
-    docs = spark.read.parquet(f"{out}/docs")
-    ops.weighted_postings(docs).write.mode("overwrite").parquet(f"{out}/weighted_postings")
-    return docs, spark.read.parquet(f"{out}/weighted_postings")
-
-
 def zero_hit_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.zero_hit_keywords(read_table(spark, tables_dir, "search_queries"), catalog_frame(spark, tables_dir))
 

@@ -5,8 +5,8 @@ minimum of (price text, id, link, image, ...) is exactly the per-title choice of
 depend on how rows are grouped into micro-batches. Changed survivors are cleaned and written per batch to a
 changelog; the clean stage is its latest value per key.
 
-Search scoring fixes the catalog for the run: its weighted postings are computed once and written, and every
-micro-batch of queries is scored against that table and appended per batch.
+Search scoring fixes the catalog for the run: its index is written once, and every micro-batch of queries is answered from
+it and appended per batch.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ecoshelf.functions import titles as tt
 from ecoshelf.operators import catalog as cat
 from ecoshelf.operators import search as srch
+from ecoshelf.operators.search_index import TOP_K, read_index, write_index
 from ecoshelf.plans.catalog import build_catalog
-from ecoshelf.plans.search import prepare_index
 from ecoshelf.session import run_dir
 from ecoshelf.sources import listings as io
 from ecoshelf.sources.tables import stream_path, stream_table
@@ -61,22 +61,18 @@ def streaming_listing_ingest(
 
 def streaming_search(
     spark: SparkSession, tables_dir: str, run_id: str | None = None, source: str | None = None,
-    max_files_per_trigger: int | None = None, k: int = srch.TOP_K,
+    max_files_per_trigger: int | None = None, k: int = TOP_K,
 ) -> DataFrame:
     """Score logged queries as they arrive against a catalog fixed for the run; hits and refusals per batch."""
     out = run_dir(spark, "streaming_search", run_id)
-    weighted = read_sink(spark, f"{out}/weighted_postings")
-    if weighted is None:
-        # First start: fix the catalog for the whole run; a restart reuses it.
-        docs, weighted = prepare_index(spark, build_catalog(spark, tables_dir), out)
-    else:
-        docs = spark.read.parquet(f"{out}/docs")
+    # The first start fixes the catalog for the whole run; a restart reuses its index.
+    index = read_index(spark, f"{out}/index") or write_index(spark, build_catalog(spark, tables_dir), f"{out}/index", k)
     queries = stream_table(spark, source or stream_path(tables_dir, "search_queries"), "search_queries",
                            max_files_per_trigger)
     hits_path, refused_path = f"{out}/hits", f"{out}/refused"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        hits, refused = srch.search_catalog(batch, docs, k, weighted)
+        hits, refused = srch.search_catalog(batch, index, k)
         write_batch(hits, hits_path, batch_id)
         write_batch(refused, refused_path, batch_id)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
 from ecoshelf.functions.text import tokens
 from ecoshelf.operators import search as ops
+from ecoshelf.operators.search_index import best_rows, read_index, reachable_levels, weighted_texts, write_index
 from ecoshelf.plans import search as jobs
 from ecoshelf.plans.sqltext import compose
 from tests.conftest import assert_same_rows, duck_over
@@ -38,7 +42,7 @@ def test_tokens(spark):
     assert got == [["탄산수", "1.5l", "500ml", "a", "b", "3"], []]
 
 
-def test_hand_worked_searches(spark):
+def test_hand_worked_searches(spark, tmp_path):
     # A made-up four-row catalog and query log for the test.
     catalog = spark.createDataFrame(
         [("602", "GREEN T", "350ML"), ("702", "깊은물", "2L"), ("302", "맑은샘", "500ML"), ("403", "산들 탄산수", "1.5L")],
@@ -47,9 +51,36 @@ def test_hand_worked_searches(spark):
     queries = spark.createDataFrame(
         [(1, "맑은샘"), (2, "500ml"), (3, "탄산수 2l"), (4, "맑은"), (5, ""), (6, None)], "query_id long, keyword string"
     )
-    hits, refused = ops.search_catalog(queries, ops.catalog_documents(catalog))
+    hits, refused = ops.search_catalog(queries, write_index(spark, catalog, str(tmp_path)))
     found = {}
     for r in hits.collect():
         found.setdefault(r.query_id, set()).add(r.id)
     assert found == {1: {"302"}, 2: {"302"}, 3: {"403", "702"}}
     assert sorted(r.query_id for r in refused.collect()) == [5, 6]
+
+
+def test_bounded_search_finds_the_best_of_all_rows(spark, tmp_path):
+    # A made-up catalog in which common words and volumes repeat, so that ties run far beyond the best k.
+    rng = random.Random(5)
+    words = ["water"] * 40 + ["tea"] * 12 + [f"w{i}" for i in range(30)]
+    made = [(" ".join(rng.choices(words, k=rng.randint(1, 5))), rng.choice(["500ml", "500ml", "2l", "500ml 20", "x", None]), str(i)) for i in range(900)]
+    catalog = spark.createDataFrame(made + [(None, "500ml", "n")], "title string, volume string, id string")
+    sets = [("a", ["water"]), ("b", ["500ml", "water"]), ("c", ["tea", "w1", "w2"]), ("d", ["w3"]), ("e", ["none"]), ("f", ["2l", "500ml", "tea", "water"])]
+    term_sets = spark.createDataFrame(sets, "qkey string, terms array<string>")
+    index = write_index(spark, catalog, str(tmp_path), k=7)
+    docs = {r.doc: r for r in index.docs.collect()}
+    weights = defaultdict(dict)
+    for r in weighted_texts(index.docs).collect():
+        weights[r.field, docs[r.text][r.field]][r.term] = r.w
+    expected = {}
+    for key, terms in sets:
+        scored = []
+        for doc, row in docs.items():
+            sums = [sum(weights[f, row[f]].get(t, 0.0) for t in terms) for f in ("title", "volume") if not weights[f, row[f]].keys().isdisjoint(terms)]
+            if sums:
+                scored.append((-round(max(sums), 6), doc))
+        expected |= {(key, rank): pair for rank, pair in enumerate(sorted(scored)[:7], 1)}
+    got = {(r.qkey, r["rank"]): (-round(r.score, 6), r.doc) for r in best_rows(term_sets, read_index(spark, str(tmp_path)), 7).collect()}
+    assert {key: doc for key, (_, doc) in got.items()} == {key: doc for key, (_, doc) in expected.items()}
+    assert all(got[key][0] == pytest.approx(expected[key][0], abs=2e-6) for key in got)
+    assert reachable_levels(term_sets, index).join(index.postings, ["field", "term", "level"]).count() < index.postings.count()
