@@ -22,7 +22,7 @@ from ecoshelf.session import run_dir
 
 # Bytes as they are counted: A-Z in lower case, and every mark or line end that closes a piece as a full stop.
 FOLDED = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
-BLOCK = 8 << 20  # bytes of text that are counted together; longer texts are cut where a piece ends
+BLOCK = 2 << 20  # bytes of text that are counted together; longer texts are cut where a piece ends
 TABLE_BITS = 26  # size of the table of frequent runs, 8 MB; when it fills up, more rare runs are counted for nothing
 
 
@@ -42,7 +42,7 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]
     """Folded texts of one language, joined into blocks."""
     waiting: dict[str, list[bytes]] = {}
     size = 0
-    for batch in batches:
+    for batch in (batch.slice(start, 200) for batch in batches for start in range(0, batch.num_rows, 200)):
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
             for part in blocks(text.translate(FOLDED)):
                 waiting.setdefault(lang, []).append(part)
