@@ -152,9 +152,13 @@ def layout(rng: random.Random, long: list[str], short: list[str]) -> str:
 
 
 def fit_trees(pages: DataFrame) -> BoostedTrees | None:
-    """Trees learned from layouts of texts that a bounded sample of ``html`` lends; ``None`` if there is no text."""
-    key = F.xxhash64("html")
-    sample = pages.where("length(html) > 0").select("html").orderBy(key, "html").limit(SAMPLE_PAGES)
+    """Trees learned from layouts of texts that a bounded sample of ``html`` lends; ``None`` if there is no text.
+
+    The sampled hashes are found first, so that no more than ``SAMPLE_PAGES`` pages ever reach the driver.
+    """
+    keyed = pages.where("length(html) > 0").select(F.xxhash64("html").alias("key"), "html")
+    last = keyed.select("key").distinct().orderBy("key").limit(SAMPLE_PAGES).agg(F.max("key")).first()[0]
+    sample = keyed.where(F.col("key") <= last).groupBy("key").agg(F.min("html").alias("html")) if last is not None else keyed.limit(0)
     texts = sorted({text for row in sample.collect() for text in joined_blocks(Elements(row.html[:BLOCK_CHARS]).texts)})
     if not texts:
         return None
