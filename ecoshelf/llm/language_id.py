@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,19 +139,19 @@ def learn(docs: DataFrame, work_dir: str, pieces: Pieces, training_rows: int = T
     return languages, probs, np.log(counts / counts.sum())
 
 
-def identify(docs: DataFrame, model, pieces: Pieces) -> DataFrame:
-    """``doc_id, lang_pred, score`` for each row of ``docs(doc_id, text)``; other columns are ignored.
+def identify(docs: DataFrame, model, pieces: Pieces, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` with ``lang_pred`` and ``score`` for each row of ``docs``, which needs a column ``text``.
 
     A null text, and one without a letter, is ``und`` with score 0; so is every text if no labelled row was learned from.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model, pieces))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (languages, probs, prior), known = shared.value
         rows: dict[str, int] = {}
         table = np.zeros((0, len(languages)))
-        for batch in (whole[i : i + GROUP] for whole in batches for i in range(0, len(whole), GROUP)):
-            texts = [words_of(t) for t in batch["text"]]
+        for batch in (whole.slice(i, GROUP) for whole in batches for i in range(0, whole.num_rows, GROUP)):
+            texts = [words_of(t) for t in batch.column(0).to_pylist()]
             if len(rows) > CACHED_WORDS:
                 rows, table = {}, table[:0]
             new = list({w for words in texts for w in words if w not in rows})
@@ -170,16 +171,18 @@ def identify(docs: DataFrame, model, pieces: Pieces) -> DataFrame:
                 shares = np.exp(logs - logs.max())
                 best.append(languages[int(logs.argmax())])
                 scores.append(float(shares.max() / shares.sum()))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy(), "lang_pred": best, "score": scores})
+            yield pa.record_batch([*batch.columns[1:], pa.array(best, pa.string()), pa.array(scores, pa.float64())], names=[*keep, "lang_pred", "score"])
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, lang_pred string, score double")
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    return docs.select("text", *keep).mapInArrow(score, schema)
 
 
-def languages_of(docs: DataFrame, work_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Learn from the labelled rows of ``docs`` that are not held out, then identify every row."""
+def languages_of(docs: DataFrame, work_dir: str, vocabulary: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Learn from the labelled rows of ``docs`` that are not held out, then identify every row; the columns ``keep`` stay."""
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     model = learn(docs.where(~held_out("doc_id", 4)), work_dir, pieces)
-    return identify(docs, model, pieces).select("doc_id", held_out("doc_id", 4).alias("held_out"), "lang_pred", "score")
+    found = identify(docs, model, pieces, ("doc_id", *keep))
+    return found.select("doc_id", held_out("doc_id", 4).alias("held_out"), "lang_pred", "score", *keep)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
