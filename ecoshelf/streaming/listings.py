@@ -2,8 +2,8 @@
 
 Listing ingest keeps the current survivor per (shop, upper-cased title) in Spark's streaming state: the running
 minimum of (price text, id, link, image, ...) is exactly the per-title choice of the batch job, so the result does not
-depend on how rows are grouped into micro-batches. Changed survivors are cleaned and written per batch to a
-changelog; the clean stage is its latest value per key.
+depend on how rows are grouped into micro-batches. Every batch cleans its changed survivors and puts them into the clean
+stage, rewriting only the buckets that hold them, so the stage is current whenever a batch has ended.
 
 Search scoring fixes the catalog for the run: its index is written once, and every micro-batch of queries is answered from
 it and appended per batch.
@@ -22,15 +22,18 @@ from ecoshelf.plans.catalog import build_catalog
 from ecoshelf.session import run_dir
 from ecoshelf.sources import listings as io
 from ecoshelf.sources.tables import stream_path, stream_table
-from ecoshelf.streaming.sinks import current_state, read_sink, run_until_caught_up, write_batch
+from ecoshelf.streaming.sinks import BATCH, newest_buckets, read_sink, replace_rows, run_until_caught_up, write_batch
 
 
 def streaming_listing_ingest(
     spark: SparkSession, tables_dir: str, run_id: str | None = None, wide_source: str | None = None,
     narrow_source: str | None = None, max_files_per_trigger: int | None = None, file_format: str = "parquet",
+    buckets: int = 32,
 ) -> DataFrame:
     """Clean raw listing rows as they land; the returned clean stage equals the batch cleaning of all rows.
 
+    The stage is kept in ``buckets`` parts, and a batch rewrites those it changes: choose more for a larger stage.
+
     Landing folders hold Parquet files or, with ``file_format="csv"``, the raw CSV files with a header, read with
     the declared all-text schema.
     """
@@ -49,14 +52,20 @@ def streaming_listing_ingest(
     def process(batch: DataFrame, batch_id: int) -> None:
         cleaned = cat.clean_survivors(batch.withColumn("_key", F.col("title")), keep=("_key",))
         write_batch(cleaned, f"{out}/changes", batch_id)
+        changes = read_sink(spark, f"{out}/changes")
+        if changes is not None:
+            replace_rows(changes.where(F.col(BATCH) == batch_id).drop(BATCH), f"{out}/clean", batch_id, ["source", "_key"], buckets)
 
     run_until_caught_up(flat, process, f"{out}/checkpoint", f"listing_ingest_{out[-8:]}", "update")
-    state = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["source", "_key"])
-    if state is None:
+    return clean_stage(spark, out)
+
+
+def clean_stage(spark: SparkSession, out: str) -> DataFrame:
+    """The clean listings that the ingest running in ``out`` has reached so far."""
+    stage = newest_buckets(spark, f"{out}/clean")
+    if stage is None:
         return spark.createDataFrame([], io.string_schema(io.CLEAN_COLUMNS))
-    stage = state.select(*io.CLEAN_COLUMNS)
-    io.write_stage(stage, f"{out}/clean")
-    return io.read_stage(spark, f"{out}/clean")
+    return stage.select(*io.CLEAN_COLUMNS)
 
 
 def streaming_search(

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ecoshelf.session import read_if_written
 
@@ -42,6 +43,35 @@ def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest])
 
 
+BUCKET = "bucket"
+
+
+def newest_buckets(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The table that :func:`replace_rows` keeps at ``path``: each bucket as the latest batch (below ``before``) wrote it."""
+    written = read_sink(spark, path)
+    if written is None:
+        return None
+    if before is not None:
+        written = written.where(F.col(BATCH) < before)
+    newest = written.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH))
+    return written.join(F.broadcast(newest), [BUCKET, BATCH])  # one row per bucket
+
+
+def replace_rows(changes: DataFrame, path: str, batch_id: int, keys: Sequence[str], buckets: int) -> None:
+    """Put ``changes`` (one row per ``keys``, none of them null) into the table at ``path``, in place of rows with their keys.
+
+    Only buckets with a changed key are written, each as a new version beside the old one. Readers never see a bucket half
+    done, and a batch that is replayed builds the same versions again from what was there before it.
+    """
+    rows = changes.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    before = newest_buckets(changes.sparkSession, path, batch_id)
+    if before is not None:
+        touched = F.broadcast(rows.select(BUCKET).distinct())  # at most one row per bucket
+        kept = before.drop(BATCH).join(touched, BUCKET).join(rows.select(*keys), list(keys), "left_anti")
+        rows = rows.unionByName(kept)
+    write_batch(rows, path, batch_id, extra_partitions=(BUCKET,))
+
+
 SNAPSHOT_MARK = "upto"
 
 
@@ -77,8 +107,11 @@ def run_until_caught_up(
     checkpoint: str,
     name: str,
     output_mode: str = "append",
-) -> None:
-    """Process everything available now in micro-batches, then stop; a later call resumes from ``checkpoint``."""
+) -> StreamingQuery:
+    """Process everything available now in micro-batches, then stop; a later call resumes from ``checkpoint``.
+
+    Returns the ended query, which tells its progress.
+    """
     query = (
         stream.writeStream.queryName(name)
         .outputMode(output_mode)
@@ -88,3 +121,4 @@ def run_until_caught_up(
         .start()
     )
     query.awaitTermination()
+    return query
