@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ecoshelf.operators import catalog as ops
 from ecoshelf.operators import classify
 from ecoshelf.operators.components import connected_components
+from ecoshelf.operators.matching import match_across_shops
 from ecoshelf.functions import titles as tt
 from ecoshelf.session import run_dir
 from ecoshelf.sources import listings as io
@@ -79,6 +80,16 @@ def shop_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.shop_price_comparison(offers_frame(spark, tables_dir))
 
 
+def match_products_across_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every shop's product, the most similar product of each other shop, to compare prices where titles differ.
+
+    The offers are written first: words are counted and looked up over the same table.
+    """
+    out = run_dir(spark, "match_products_across_shops")
+    offers_frame(spark, tables_dir).select("source", "title", "volume", "price_unit").write.parquet(f"{out}/offers")
+    return match_across_shops(spark.read.parquet(f"{out}/offers"))
+
+
 def cheapest_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.cheapest_by_volume(ops.cheapest_offer(offers_frame(spark, tables_dir)))
 

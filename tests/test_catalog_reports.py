@@ -19,6 +19,7 @@ CATALOG = {**CLEAN, "catalog": "cheapest_offer_catalog"}
 CASES = {
     "listing_measures": ({}, jobs.listing_measures),
     "shop_price_comparison": (OFFERS, jobs.shop_price_comparison),
+    "match_products_across_shops": (OFFERS, jobs.match_products_across_shops),
     "cheapest_by_volume": (CATALOG, jobs.cheapest_by_volume),
     "catalog_price_history": ({}, jobs.catalog_price_history),
     "catalog_drop_reasons": ({**CLEAN, "full_offers": "catalog_offers_full"}, jobs.catalog_drop_reasons),
