@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecoshelf.functions.wallclock import seconds_between, to_text
 from ecoshelf.operators.sequence import running_sum
 from ecoshelf.sources.activity import EVENT_COLUMNS, LOGIN, first_deliveries, format_line, rejected
 
@@ -41,10 +42,9 @@ def on_time(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 def windowed_counts(events: DataFrame, window: str = "15 minutes", lateness: str = LATENESS) -> DataFrame:
     """Batch form of the live page counts: on-time events per tumbling window and page."""
-    w = F.window(F.col("log_tm").cast("timestamp"), window)
+    w = F.window("log_tm", window)
     return on_time(events, lateness).groupBy(w.alias("w"), "log_kb").agg(F.count(F.lit(1)).alias("events")).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "log_kb", "events",
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "log_kb", "events",
     )
 
 
@@ -52,13 +52,12 @@ def sliding_counts(
     events: DataFrame, window: str = "15 minutes", slide: str = "5 minutes", lateness: str = LATENESS
 ) -> DataFrame:
     """Batch form of the live sliding activity: on-time events, members and logins per sliding window."""
-    w = F.window(F.col("log_tm").cast("timestamp"), window, slide)
+    w = F.window("log_tm", window, slide)
     return on_time(events, lateness).groupBy(w.alias("w")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("member_id").alias("members"),
         F.count_if(F.col("message") == LOGIN).alias("logins"),
     ).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "events", "members", "logins",
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "members", "logins",
     )
 
 
@@ -81,7 +80,7 @@ def recent_activity(events: DataFrame, as_of=None, span: str = "15 minutes") ->
     """Events logged in ``[as_of - span, as_of]``; ``as_of`` defaults to the latest logged time (one scalar)."""
     if as_of is None:
         # The latest log time travels as text, so no time zone is applied on its way through the driver.
-        as_of = events.agg(F.date_format(F.max("log_tm"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        as_of = events.agg(to_text(F.max("log_tm"))).first()[0]
     if as_of is None:
         return events.limit(0)
     end = F.lit(str(as_of)).cast("timestamp_ntz")
@@ -109,9 +108,9 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     )
     joined = local_prev.join(prev_day, ["member_id", "_day"])
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
-    gap = F.unix_micros(F.to_timestamp("log_tm")) - F.unix_micros(F.to_timestamp(prev))
+    gap = seconds_between(prev, F.col("log_tm"))
     flagged = joined.withColumn(
-        "_start", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+        "_start", F.when(prev.isNull() | (gap > gap_seconds), 1).otherwise(0)
     )
     numbered = running_sum(flagged, ["member_id"], F.col("_day"), ["log_tm", "log_id"], "_start", "_session")
     return numbered.groupBy("member_id", "_session").agg(
@@ -124,10 +123,10 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
 def late_activity_report(deliveries: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per day of log time: kept events, late arrivals, extra deliveries and the worst delay in seconds."""
     late = F.col("received_at") > F.col("log_tm") + F.expr(f"INTERVAL {lateness}")
-    delay = F.unix_micros(F.to_timestamp("received_at")) - F.unix_micros(F.to_timestamp("log_tm"))
+    delay = seconds_between(F.col("log_tm"), F.col("received_at"))
     return deliveries.groupBy(F.to_date("log_tm").alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(late).alias("late"),
-        F.sum(F.col("deliveries") - 1).alias("duplicates"), (F.max(delay) / 1e6).alias("max_delay_s"),
+        F.sum(F.col("deliveries") - 1).alias("duplicates"), F.max(delay).cast("double").alias("max_delay_s"),
     )
 
 
@@ -138,6 +137,21 @@ def daily_active_members(events: DataFrame) -> DataFrame:
     )
 
 
+def member_retention(deliveries: DataFrame) -> DataFrame:
+    """Members first seen in each month, and how many of them were active in that and each later month.
+
+    Each member is reduced to the set of months it was active in, which combines in the map tasks and stays as small as
+    the log has months. Repeated deliveries cannot change that set, so they need not be merged first.
+    """
+    month = F.substring(to_text(F.col("log_tm")), 1, 7)
+    seen = deliveries.groupBy("member_id").agg(F.collect_set(month).alias("months"))
+    active = seen.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counted = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("members"))
+    first = F.when(F.col("month") == F.col("cohort"), F.col("members"))
+    sized = counted.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort")))
+    return sized.select("cohort", "month", "members", "cohort_size", (F.col("members") / F.col("cohort_size")).alias("share"))
+
+
 def approx_daily_active_members(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Daily events (exact) and a HyperLogLog++ estimate of active members: mergeable, no exact distinct sets."""
     return events.groupBy(F.to_date("log_tm").alias("day")).agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecoshelf.functions import rewards as rw
+from ecoshelf.functions.wallclock import to_text
 from ecoshelf.operators.sequence import running_sum
 
 LEDGER_COLUMNS = ("row_id", "user_nb", "save_tm", "point_amt")
@@ -140,6 +141,22 @@ def member_summary(members: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def season_rewards(members: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Members who saved points in a season (a calendar year), with the grade they had reached when it ended.
+
+    A member needs more than zero points both in the season and in all seasons up to it. The ledger is reduced to one
+    row per member and season before the running total, so a member's many rows never meet in one window.
+    """
+    per_season = ledger.groupBy(F.col("user_nb").alias("id"), F.year("save_tm").alias("season")).agg(
+        F.sum("point_amt").alias("season_points")
+    )
+    so_far = F.sum("season_points").over(Window.partitionBy("id").orderBy("season"))
+    earned = per_season.withColumn("total_points", so_far).where("season_points > 0 and total_points > 0")
+    return earned.join(members.select("id", "user_id"), "id").select(
+        "season", "id", "user_id", "season_points", "total_points", rw.eco_grade(F.col("total_points")).alias("grade")
+    )
+
+
 def daily_points(ledger: DataFrame) -> DataFrame:
     day = F.to_date("save_tm")
     per_day = ledger.groupBy("user_nb", day.alias("_day")).agg(F.sum("point_amt").alias("ecopoint"))
@@ -155,7 +172,7 @@ def recent_points(ledger: DataFrame, n: int = 9) -> DataFrame:
     ranked = ledger.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
         "user_nb", F.col("rank").cast("int"), "row_id",
-        F.date_format("save_tm", "yyyy-MM-dd HH:mm").alias("save_time"), "point_amt",
+        F.substring(to_text(F.col("save_tm")), 1, 16).alias("save_time"), "point_amt",
     )
 
 
@@ -221,7 +238,7 @@ def point_history(ledger: DataFrame) -> DataFrame:
 
 def points_by_region_month(ledger: DataFrame, members: DataFrame) -> DataFrame:
     """Points, rows and members per member region and month; ledger rows are summed per member first."""
-    month = F.date_format("save_tm", "yyyy-MM")
+    month = F.substring(to_text(F.col("save_tm")), 1, 7)
     per_member = ledger.groupBy("user_nb", month.alias("month")).agg(
         F.sum("point_amt").alias("_points"), F.count(F.lit(1)).alias("_rows")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ecoshelf.operators import activity as ops
 from ecoshelf.operators import points as pts
 from ecoshelf.session import run_dir
+from ecoshelf.sources.activity import first_records, rejected_records, valid_events
 from ecoshelf.sources.tables import read_table
 
 
@@ -27,6 +28,17 @@ def parse_activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/events")
 
 
+def parse_activity_records(spark: SparkSession, records: DataFrame) -> DataFrame:
+    """Typed events of JSON ``records`` (``log_id, received_at, record``), equal ones once.
+
+    Malformed records are written to a rejects table with their ``log_id`` and reason.
+    """
+    out = run_dir(spark, "parse_activity_records")
+    rejected_records(records).write.parquet(f"{out}/rejects")
+    first_records(records).select(*ops.EVENT_COLUMNS).write.parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/events")
+
+
 def format_activity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.formatted_lines(_events(spark, tables_dir))
 
@@ -62,6 +74,11 @@ def daily_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_active_members(_events(spark, tables_dir))
 
 
+def member_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the members first seen in a month come back in later months."""
+    return ops.member_retention(valid_events(_logs(spark, tables_dir)))
+
+
 def approx_daily_active_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_daily_active_members(_events(spark, tables_dir))
 

@@ -83,6 +83,11 @@ def member_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.member_summary(read_table(spark, tables_dir, "members"), read_table(spark, tables_dir, "point_ledger"))
 
 
+def season_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who is due a reward at the end of each season, and the grade that decides it."""
+    return ops.season_rewards(read_table(spark, tables_dir, "members"), read_table(spark, tables_dir, "point_ledger"))
+
+
 def total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.total_points(read_table(spark, tables_dir, "point_ledger"))
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecoshelf.functions.wallclock import to_text
+
 # The two kinds of logged events.
 MESSAGES = ("menu_log", "login_log")
 LOGIN = "login_log"
@@ -126,11 +128,52 @@ def first_deliveries(logs: DataFrame) -> DataFrame:
     )
 
 
+# One logged event as JSON. The key of the gender ends in a blank, as the service writes it.
+RECORD_FIELDS = "log_tm string, row_id long, message string, funcName string, log_kb string, age_nb int, `gender_kb ` string, region_kb string"
+BROKEN = "_broken"
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add the typed event columns, ``time_text`` and ``reason`` (null if valid) to rows holding a JSON ``record``."""
+    options = {"columnNameOfCorruptRecord": BROKEN}
+    read = records.withColumn("_e", F.from_json("record", f"{RECORD_FIELDS}, {BROKEN} string", options))
+    e = lambda name: F.col("_e").getField(name)
+    log_tm = F.when(e("log_tm").rlike(TIME_TEXT), e("log_tm").try_cast("timestamp_ntz"))
+    reason = (
+        F.when(F.col("_e").isNull() | e(BROKEN).isNotNull(), "not_an_event")
+        .when(log_tm.isNull(), "bad_time")
+        .when(e("row_id").isNull(), "bad_member_id")
+        .when(~F.coalesce(e("message").isin(*MESSAGES), F.lit(False)), "bad_message")
+    )
+    return read.select(
+        *records.columns, log_tm.alias("log_tm"), e("row_id").alias("member_id"), e("message").alias("message"),
+        e("funcName").alias("funcName"), e("log_kb").alias("log_kb"), e("age_nb").alias("age_nb"),
+        e("gender_kb ").alias("gender_kb"), e("region_kb").alias("region_kb"), e("log_tm").alias("time_text"),
+        reason.alias("reason"),
+    )
+
+
+def first_of_equal(events: DataFrame) -> DataFrame:
+    """Of events with the same values, the one with the smallest ``log_id``; combines in the map tasks."""
+    values = [c for c in (*EVENT_COLUMNS, "time_text") if c not in ("log_id", "received_at")]
+    first = events.groupBy(*values).agg(F.min(F.struct("log_id", "received_at")).alias("_first"))
+    return first.select("_first.*", *values)
+
+
+def first_records(records: DataFrame) -> DataFrame:
+    """One event per distinct valid record of ``log_id, received_at, record``, with the text of its time."""
+    return first_of_equal(parse_records(records).where("reason is null"))
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Records that hold no valid event, with the first rule they break."""
+    return parse_records(records).where("reason is not null").select("log_id", "received_at", "record", "reason")
+
+
 def format_time(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` plus ``.ffffff`` unless the fraction is zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(ts, "SSSSSS")
-    return F.when(fraction == "000000", whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    text = to_text(ts)
+    return F.when(F.length(text) == 19, text).otherwise(F.rpad(text, 26, "0"))
 
 
 def format_line(events: DataFrame) -> Column:

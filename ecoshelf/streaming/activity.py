@@ -3,8 +3,11 @@
 Log lines arrive in ``log_id`` order. An event counts in the live windows only if it arrived at most the lateness
 limit after it was logged; that per-row rule is applied first. A redelivered line is an exact copy and arrives
 later, so among on-time copies the first is the one kept: ``dropDuplicatesWithinWatermark`` removes the rest while
-the watermark bounds the dedupe state. The window state keeps one count per window and key.
-Window counts use Spark's stateful aggregation in update mode and go to a changelog sink.
+the watermark bounds the dedupe state.
+
+Window counts use Spark's stateful aggregation in update mode and go to a changelog sink. Counts are kept apart by when
+their events were seen: once the watermark has passed such a span, no more events can join it and its state is dropped.
+The state thus holds the last hour or so, however long the stream runs, and readers add up the spans of a window.
 
 The enriched feed needs the first delivery of every line even when copies arrive days apart, so it works per
 micro-batch: the batch's first deliveries are anti-joined with the events already published for the same days.
@@ -15,9 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecoshelf.functions.wallclock import to_instant, window_starts
 from ecoshelf.operators.joins import broadcast_if_small
 from ecoshelf.session import run_dir
-from ecoshelf.sources.activity import LOGIN, first_deliveries, format_line, rejected, valid_events
+from ecoshelf.sources.activity import (
+    EVENT_COLUMNS, LOGIN, first_deliveries, first_of_equal, first_records, format_line, rejected, rejected_records, valid_events,
+)
 from ecoshelf.sources.tables import read_table, stream_path, stream_table
 from ecoshelf.streaming.sinks import BATCH, current_state, read_sink, run_until_caught_up, write_batch
 
@@ -25,6 +31,7 @@ LATENESS = "10 minutes"
 WATERMARK_DELAY = "30 minutes"  # above the lateness limit, so that no on-time event is late for the watermark
 WINDOW = "15 minutes"
 SLIDE = "5 minutes"
+SEEN_SPAN = "15 minutes"
 
 
 def _log_stream(spark: SparkSession, tables_dir: str, source: str | None, max_files: int | None) -> DataFrame:
@@ -38,12 +45,20 @@ def live_events(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """
     parsed = valid_events(lines)
     on_time = parsed.where(F.col("received_at") <= F.col("log_tm") + F.expr(f"INTERVAL {lateness}"))
-    stamped = on_time.withColumn("event_ts", F.col("log_tm").cast("timestamp")).withColumn(
-        "seen_ts", F.least("log_tm", "received_at").cast("timestamp")
-    )
+    stamped = on_time.withColumn("seen_ts", to_instant(F.least("log_tm", "received_at")))
     return stamped.withWatermark("seen_ts", WATERMARK_DELAY).dropDuplicatesWithinWatermark(["line"])
 
 
+def live_counts(events: DataFrame, key: str, window: str, slide: str | None = None) -> DataFrame:
+    """``window_start, window_end, seen``, ``key``, events and logins, per window and span in which events were seen."""
+    placed = events.select("seen_ts", key, "message", F.explode(window_starts(F.col("log_tm"), window, slide)).alias("window_start"))
+    counts = placed.groupBy(F.window("seen_ts", SEEN_SPAN).alias("w"), "window_start", key).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("message") == LOGIN).alias("logins")
+    )
+    end = F.col("window_start") + F.expr(f"INTERVAL {window}")
+    return counts.select("window_start", end.alias("window_end"), F.unix_seconds("w.start").alias("seen"), key, "events", "logins")
+
+
 def windowed_activity(
     spark: SparkSession, tables_dir: str, run_id: str | None = None, source: str | None = None,
     max_files_per_trigger: int | None = None, window: str = WINDOW, lateness: str = LATENESS,
@@ -51,21 +66,15 @@ def windowed_activity(
     """Page-view counts in tumbling windows per page, kept current per micro-batch; the final state is returned."""
     out = run_dir(spark, "windowed_activity", run_id)
     events = live_events(_log_stream(spark, tables_dir, source, max_files_per_trigger), lateness)
-    counts = events.groupBy(F.window("event_ts", window).alias("w"), "log_kb").agg(
-        F.count(F.lit(1)).alias("events")
-    ).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "log_kb", "events",
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/changes", batch_id)
 
-    run_until_caught_up(counts, process, f"{out}/checkpoint", f"windowed_activity_{out[-8:]}", "update")
-    state = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "log_kb"])
+    run_until_caught_up(live_counts(events, "log_kb", window), process, f"{out}/checkpoint", f"windowed_activity_{out[-8:]}", "update")
+    state = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "log_kb", "seen"])
     if state is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, log_kb string, events long")
-    return state.select("window_start", "window_end", "log_kb", "events")
+    return state.groupBy("window_start", "window_end", "log_kb").agg(F.sum("events").alias("events"))
 
 
 def sliding_activity(
@@ -79,27 +88,40 @@ def sliding_activity(
     """
     out = run_dir(spark, "sliding_activity", run_id)
     events = live_events(_log_stream(spark, tables_dir, source, max_files_per_trigger), lateness)
-    per_member = events.groupBy(F.window("event_ts", window, slide).alias("w"), "member_id").agg(
-        F.count(F.lit(1)).alias("events"), F.count_if(F.col("message") == LOGIN).alias("logins")
-    ).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "member_id", "events", "logins",
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/changes", batch_id)
 
-    run_until_caught_up(per_member, process, f"{out}/checkpoint", f"sliding_activity_{out[-8:]}", "update")
-    current = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "member_id"])
+    run_until_caught_up(live_counts(events, "member_id", window, slide), process, f"{out}/checkpoint", f"sliding_activity_{out[-8:]}", "update")
+    current = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "member_id", "seen"])
     if current is None:
         return spark.createDataFrame(
             [], "window_start timestamp_ntz, window_end timestamp_ntz, events long, members long, logins long"
         )
     return current.groupBy("window_start", "window_end").agg(
-        F.sum("events").alias("events"), F.count(F.lit(1)).alias("members"), F.sum("logins").alias("logins")
+        F.sum("events").alias("events"), F.countDistinct("member_id").alias("members"), F.sum("logins").alias("logins")
     )
 
 
+def ingest_activity_records(spark: SparkSession, records: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Typed events of a stream of JSON records (``log_id, received_at, record``), equal ones once.
+
+    Each batch writes its events and its malformed records with their reasons. Copies that arrive in different batches
+    meet when the events are read, so the stream keeps no state, whatever the order and distance of its copies.
+    """
+    out = run_dir(spark, "ingest_activity_records", run_id)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(rejected_records(batch), f"{out}/rejects", batch_id)
+        write_batch(first_records(batch), f"{out}/events", batch_id)
+
+    run_until_caught_up(records, process, f"{out}/checkpoint", f"activity_records_{out[-8:]}")
+    events = read_sink(spark, f"{out}/events")
+    if events is None:
+        events = first_records(spark.createDataFrame([], "log_id long, received_at timestamp_ntz, record string"))
+    return first_of_equal(events).select(*EVENT_COLUMNS)
+
+
 PUBLISHED = (
     "log_id", "log_tm", "member_id", "message", "log_kb", "age_nb", "gender_kb", "region_kb",
 )

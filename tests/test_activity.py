@@ -26,6 +26,7 @@ CASES = {
     "recent_page_counts": (PARSED, jobs.recent_page_counts),
     "activity_sessions": (PARSED, jobs.activity_sessions),
     "daily_active_members": (PARSED, jobs.daily_active_members),
+    "member_retention": (PARSED, jobs.member_retention),
     "late_activity_report": (PARSED, jobs.late_activity_report),
     "member_activity_profile": (PARSED, jobs.member_activity_profile),
     "page_to_award_conversion": ({**PARSED, **OUTCOMES}, jobs.page_to_award_conversion),

@@ -15,6 +15,7 @@ OUTCOMES = {"photo_outcomes": "photo_outcomes", "receipt_outcomes": "receipt_out
 CASES = {
     "photo_outcomes": ({}, jobs.photo_outcomes),
     "receipt_outcomes": ({}, jobs.receipt_outcomes),
+    "season_rewards": ({}, jobs.season_rewards),
     "confident_detections": ({}, jobs.confident_detections),
     "settle_points": (OUTCOMES, jobs.settle_points),
     "awards_without_member": (OUTCOMES, jobs.awards_without_member),
