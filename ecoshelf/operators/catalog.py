@@ -208,28 +208,25 @@ def approx_distinct_titles(clean: DataFrame, rsd: float = 0.005) -> DataFrame:
     )
 
 
-def catalog_drop_reasons(raw: DataFrame) -> DataFrame:
-    """For every raw row, the first catalog rule that removed it (or ``kept``), counted per shop.
+def title_groups(raw: DataFrame) -> DataFrame:
+    """Per shop and upper-cased title (null ones too), how many raw rows have it and which of them the catalog job keeps."""
+    return fold_titles(raw.select(*SURVIVOR_COLUMNS)).groupBy("source", "title").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.struct(*ORDER_OF_SURVIVOR)).alias("_best")
+    )
+
+
+def catalog_drop_reasons(groups: DataFrame) -> DataFrame:
+    """For every raw row, the first catalog rule that removed it (or ``kept``), counted per shop from :func:`title_groups`.
 
     Every choice the catalog jobs make is one winner per key, so the losers of a key are its row count minus one;
     no row identities or joins back to the raw rows are needed, only aggregates.
     """
-    folded = fold_titles(raw)
-    null_titles = folded.where(F.col("title").isNull()).groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    null_titles = null_titles.select("source", F.lit("null_title").alias("reason"), "rows")
-
-    order = list(ORDER_OF_SURVIVOR)
-    rest = []
-    folded = folded.select(*SURVIVOR_COLUMNS)
-    groups = (
-        folded.where(F.col("title").isNotNull())
-        .groupBy("source", "title")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best"))
-    )
+    null_titles = groups.where(F.col("title").isNull()).select("source", F.lit("null_title").alias("reason"), F.col("_n").alias("rows"))
+    groups = groups.where(F.col("title").isNotNull())
     duplicates = groups.groupBy("source").agg(F.sum(F.col("_n") - 1).alias("rows"))
     duplicates = duplicates.select("source", F.lit("duplicate_title").alias("reason"), "rows")
 
-    survivors = groups.select("source", "title", *[F.col(f"_best.{c}").alias(c) for c in order + rest])
+    survivors = groups.select("source", "title", "_best.*")
     blocked = tt.is_blocklisted(F.col("title"))
     cleaned = clean_survivors(survivors.where(~blocked))
     fates = survivors.select(

@@ -2,9 +2,9 @@
 
 A radius search is not an equi-join, and a cross join of lookups and places grows with their product. Instead the
 sphere is cut into cells of about the radius: each place lists every cell its radius cap touches (a fixed, small
-number, widening with latitude and wrapping at 180 degrees), each lookup falls in exactly one cell, and an
-equi-join on the cell yields the candidate pairs, which the exact haversine test then filters. A crowded city
-cell is handled by adaptive skew splitting or by broadcasting the (counted) place cells.
+number, widening with latitude and wrapping at 180 degrees), each position falls in exactly one cell, and an
+equi-join on the cell yields the candidate pairs, which the exact haversine test then filters. Positions are matched
+once however many lookups have them; reports work on positions as far as they can.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ecoshelf.functions import geo
 from ecoshelf.operators.dedupe import pick_one
-from ecoshelf.operators.joins import broadcast_if_small, spread
 
 KINDS = ("zerowasteshop", "recyclebox")
 
@@ -100,8 +99,11 @@ def probe_cell(lat, lng, km: float):
     return cell_lat, cell_lng
 
 
-def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
-    """All (lookup, place) pairs within ``km``: grid-cell equi-join, then the exact haversine test."""
+def near_positions(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
+    """All places within ``km`` of each different position: grid-cell equi-join, then the exact haversine test.
+
+    Very many lookups share a position (all that fell back to the home centre do), so each position is matched once.
+    """
     cells = place_cells(
         markers.select(
             "place_id", "kind", "title", "latlng", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"),
@@ -110,38 +112,44 @@ def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT
         km,
     ).drop("lat", "lng")
     cell_lat, cell_lng = probe_cell(F.col("lat"), F.col("lng"), km)
-    located = resolved.select("probe_id", "user_nb", "lat", "lng", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng"))
-    pairs = spread(located, "probe_id").join(broadcast_if_small(cells), ["cell_lat", "cell_lng"])
+    positions = resolved.select("lat", "lng").distinct().select("lat", "lng", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng"))
     angle = geo.central_angle(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
     return (
-        pairs.withColumn("_angle", angle)
+        positions.join(cells, ["cell_lat", "cell_lng"])
+        .withColumn("_angle", angle)
         .where(F.col("_angle") <= geo.radius_angle(km))
-        .select(
-            "probe_id", "user_nb", "place_id", "kind", "title", "latlng",
-            geo.angle_to_km(F.col("_angle")).alias("distance_km"),
-        )
+        .select("lat", "lng", "place_id", "kind", "title", "latlng", geo.angle_to_km(F.col("_angle")).alias("distance_km"))
+    )
+
+
+def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
+    """All (lookup, place) pairs within ``km``."""
+    return resolved.join(near_positions(resolved, markers, km), ["lat", "lng"]).select(
+        "probe_id", "user_nb", "place_id", "kind", "title", "latlng", "distance_km"
     )
 
 
-def nearest_places(pairs: DataFrame) -> DataFrame:
-    """The nearest place of each kind per lookup, ties by place id."""
-    picked = pick_one(pairs.select("probe_id", "kind", "distance_km", "place_id"), ["probe_id", "kind"],
+def nearest_places(resolved: DataFrame, near: DataFrame) -> DataFrame:
+    """The nearest place of each kind per lookup, ties by place id; ``near`` has the places of each position."""
+    picked = pick_one(near.select("lat", "lng", "kind", "distance_km", "place_id"), ["lat", "lng", "kind"],
                       ["distance_km", "place_id"])
-    return picked.select("probe_id", "kind", "place_id", "distance_km")
+    return resolved.join(picked, ["lat", "lng"]).select("probe_id", "kind", "place_id", "distance_km")
 
 
-def nearby_place_counts(resolved: DataFrame, pairs: DataFrame) -> DataFrame:
-    counts = pairs.groupBy("probe_id").agg(
+def nearby_place_counts(resolved: DataFrame, near: DataFrame) -> DataFrame:
+    counts = near.groupBy("lat", "lng").agg(
         *[F.count_if(F.col("kind") == k).alias(k) for k in KINDS]
     )
-    return resolved.select("probe_id", "defaulted").join(counts, "probe_id", "left").select(
+    return resolved.join(counts, ["lat", "lng"], "left").select(
         "probe_id", "defaulted", *[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in KINDS]
     )
 
 
-def place_demand(markers: DataFrame, pairs: DataFrame) -> DataFrame:
-    demand = pairs.groupBy("place_id").agg(
-        F.count(F.lit(1)).alias("probes"), F.countDistinct("user_nb").alias("members")
+def place_demand(markers: DataFrame, resolved: DataFrame, near: DataFrame) -> DataFrame:
+    """Lookups and members that had each place in range, from one row per position and user."""
+    users = resolved.groupBy("lat", "lng", "user_nb").agg(F.count(F.lit(1)).alias("lookups"))
+    demand = near.select("lat", "lng", "place_id").join(users, ["lat", "lng"]).groupBy("place_id").agg(
+        F.sum("lookups").alias("probes"), F.countDistinct("user_nb").alias("members")
     )
     return markers.select("place_id", "kind").join(demand, "place_id", "left").select(
         "place_id", "kind", F.coalesce("probes", F.lit(0)).alias("probes"),
@@ -162,14 +170,14 @@ def dedupe_places(places: DataFrame) -> DataFrame:
 GAP_AREA_DEGREES = 0.1
 
 
-def coverage_gaps(resolved: DataFrame, pairs: DataFrame, kind: str = "recyclebox",
+def coverage_gaps(resolved: DataFrame, near: DataFrame, kind: str = "recyclebox",
                   area: float = GAP_AREA_DEGREES) -> DataFrame:
     """Areas whose lookups found no place of ``kind`` in range: lookups, members and the areas' corner.
 
     Lookups that fell back to the home centre are left out, since they say nothing about where users are.
     """
-    served = pairs.where(F.col("kind") == kind).select("probe_id").distinct()
-    unserved = resolved.where(~F.col("defaulted")).join(served, "probe_id", "left_anti")
+    served = near.where(F.col("kind") == kind).select("lat", "lng").distinct()
+    unserved = resolved.where(~F.col("defaulted")).join(served, ["lat", "lng"], "left_anti")
     cell_lat = (F.floor(F.col("lat") / area) * area)
     cell_lng = (F.floor(F.col("lng") / area) * area)
     return unserved.groupBy(F.round(cell_lat, 6).alias("area_lat"), F.round(cell_lng, 6).alias("area_lng")).agg(

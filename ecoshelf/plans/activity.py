@@ -48,11 +48,13 @@ def activity_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recent_activity(spark: SparkSession, tables_dir: str, as_of=None, span: str = "15 minutes") -> DataFrame:
-    return ops.recent_activity(_events(spark, tables_dir), as_of, span)
+    """The events of a trailing time range. Copies are merged within the range only: they have the same time."""
+    logs = _logs(spark, tables_dir)
+    return ops.events_table(ops.recent_activity(valid_events(logs), as_of, span).select(*logs.columns))
 
 
 def recent_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.page_counts(ops.recent_activity(_events(spark, tables_dir)))
+    return ops.page_counts(recent_activity(spark, tables_dir))
 
 
 def activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

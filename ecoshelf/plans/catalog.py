@@ -95,7 +95,10 @@ def cheapest_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.catalog_drop_reasons(raw_listings(spark, tables_dir))
+    """How many raw rows each catalog rule removed; all reasons are counted from one written grouping of the rows."""
+    groups = f"{run_dir(spark, 'catalog_drop_reasons')}/groups"
+    ops.title_groups(raw_listings(spark, tables_dir)).write.parquet(groups)
+    return ops.catalog_drop_reasons(spark.read.parquet(groups))
 
 
 def approx_unit_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

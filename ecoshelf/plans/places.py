@@ -13,9 +13,10 @@ def _markers(spark, tables_dir):
     return ops.place_markers(read_table(spark, tables_dir, "places"))
 
 
-def _pairs(spark, tables_dir, km=geo.DEFAULT_KM):
-    resolved = ops.resolve_probes(read_table(spark, tables_dir, "probes"))
-    return ops.radius_join(resolved, _markers(spark, tables_dir), km)
+def _near(spark, tables_dir):
+    """The lookups, and the places within reach of their positions."""
+    resolved = resolve_probes(spark, tables_dir)
+    return resolved, ops.near_positions(resolved, _markers(spark, tables_dir))
 
 
 def resolve_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,20 +37,20 @@ def places_within_radius(
 
 def nearby_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every lookup, all shops and recycling boxes within 10 km, as map markers."""
-    return _pairs(spark, tables_dir).select("probe_id", "place_id", "kind", "title", "latlng", "distance_km")
+    pairs = ops.radius_join(resolve_probes(spark, tables_dir), _markers(spark, tables_dir))
+    return pairs.select("probe_id", "place_id", "kind", "title", "latlng", "distance_km")
 
 
 def nearest_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.nearest_places(_pairs(spark, tables_dir))
+    return ops.nearest_places(*_near(spark, tables_dir))
 
 
 def nearby_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    resolved = ops.resolve_probes(read_table(spark, tables_dir, "probes"))
-    return ops.nearby_place_counts(resolved, ops.radius_join(resolved, _markers(spark, tables_dir)))
+    return ops.nearby_place_counts(*_near(spark, tables_dir))
 
 
 def place_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.place_demand(_markers(spark, tables_dir), _pairs(spark, tables_dir))
+    return ops.place_demand(_markers(spark, tables_dir), *_near(spark, tables_dir))
 
 
 def dedupe_places(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,5 +59,4 @@ def dedupe_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def place_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas (0.1 degree squares) where lookups found no recycling box within 10 km, by lookups and members."""
-    resolved = ops.resolve_probes(read_table(spark, tables_dir, "probes"))
-    return ops.coverage_gaps(resolved, ops.radius_join(resolved, _markers(spark, tables_dir)))
+    return ops.coverage_gaps(*_near(spark, tables_dir))

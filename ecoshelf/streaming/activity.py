@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecoshelf.functions.wallclock import to_instant, window_starts
-from ecoshelf.operators.joins import broadcast_if_small
 from ecoshelf.session import run_dir
 from ecoshelf.sources.activity import (
     EVENT_COLUMNS, LOGIN, first_deliveries, first_of_equal, first_records, format_line, rejected, rejected_records, valid_events,
@@ -152,7 +151,7 @@ def publish_activity(
             days = [r.day for r in firsts.select("day").distinct().collect()]
             seen = previous.where(F.col("day").isin(days) & (F.col(BATCH) < batch_id)).select("day", "line")
             firsts = firsts.join(seen, ["day", "line"], "left_anti")
-        enriched = firsts.join(broadcast_if_small(members), "member_id").select(
+        enriched = firsts.join(members, "member_id").select(
             "log_id", "log_tm", "member_id", "message", "funcName", "log_kb", F.col("m_age").alias("age_nb"),
             F.col("m_gender").alias("gender_kb"), F.col("m_region").alias("region_kb"), "line", "day",
         )
