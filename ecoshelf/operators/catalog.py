@@ -253,10 +253,32 @@ def catalog_drop_reasons(groups: DataFrame) -> DataFrame:
     return everything.where(F.col("rows") > 0)
 
 
+def crawl_day(listing_id: F.Column) -> F.Column:
+    """The day on which a raw listing was collected, from its id; null if the id does not begin with a date."""
+    return F.try_to_date(F.substring(listing_id, 1, 8), "yyyyMMdd")
+
+
+def catalog_freshness(raw: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per shop, how many of its catalog rows were still offered at the same price on the latest day of any crawl.
+
+    ``offers`` are the priced offers made from ``raw``. A shop that was not crawled that day has no fresh rows.
+    """
+    dated = raw.select("source", "link", tt.clean_price(F.col("price")).alias("price"), crawl_day(F.col("id")).alias("day"))
+    last = dated.groupBy("source").agg(F.max("day").alias("last_day"))
+    latest = last.agg(F.max("last_day")).first()[0]
+    seen = dated.where(F.col("day") == F.lit(latest)).select("source", "link", "price", F.lit(True).alias("_seen")).distinct()
+    rows = pick_one(offers, ["title", "volume"], ORDER_OF_OFFER).alias("c")
+    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ("source", "link", "price")]
+    per_shop = rows.join(seen.alias("s"), same, "left").groupBy(F.col("c.source").alias("source")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("_seen").alias("fresh")
+    )
+    return per_shop.join(last, "source").select("source", "rows", "fresh", (F.col("fresh") / F.col("rows")).alias("share"), "last_day")
+
+
 def catalog_price_history(raw: DataFrame) -> DataFrame:
     """Daily lowest price per (shop, link) and its change from that link's previous crawl day."""
     price = tt.clean_price(F.col("price"))
-    day = F.try_to_date(F.substring("id", 1, 8), "yyyyMMdd")
+    day = crawl_day(F.col("id"))
     priced = raw.select("source", "link", price.alias("_p"), day.alias("day")).where(
         F.col("_p").rlike("^[0-9]+$") & F.col("day").isNotNull()
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ecoshelf.operators import activity as ops
 from ecoshelf.operators import points as pts
+from ecoshelf.operators.rollup import add_days, read_days, rollup
 from ecoshelf.session import run_dir
 from ecoshelf.sources.activity import first_records, rejected_records, valid_events
 from ecoshelf.sources.tables import read_table
@@ -47,6 +48,13 @@ def activity_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.activity_breakdown(_events(spark, tables_dir))
 
 
+def activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and members per week and month for every combination of filters, answered from stored daily summaries."""
+    path = f"{run_dir(spark, 'activity_rollup')}/daily"
+    add_days(_events(spark, tables_dir), path)
+    return rollup(read_days(spark, path))
+
+
 def recent_activity(spark: SparkSession, tables_dir: str, as_of=None, span: str = "15 minutes") -> DataFrame:
     """The events of a trailing time range. Copies are merged within the range only: they have the same time."""
     logs = _logs(spark, tables_dir)

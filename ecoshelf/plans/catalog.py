@@ -109,6 +109,11 @@ def approx_distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_distinct_titles(ops.clean_listings(raw_listings(spark, tables_dir)))
 
 
+def catalog_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop, the share of its catalog rows that the latest crawl still found."""
+    return ops.catalog_freshness(raw_listings(spark, tables_dir), offers_frame(spark, tables_dir))
+
+
 def catalog_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.catalog_price_history(raw_listings(spark, tables_dir))
 

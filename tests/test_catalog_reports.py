@@ -22,6 +22,7 @@ CASES = {
     "match_products_across_shops": (OFFERS, jobs.match_products_across_shops),
     "cheapest_by_volume": (CATALOG, jobs.cheapest_by_volume),
     "catalog_price_history": ({}, jobs.catalog_price_history),
+    "catalog_freshness": ({**CLEAN, "full_offers": "catalog_offers_full"}, jobs.catalog_freshness),
     "catalog_drop_reasons": ({**CLEAN, "full_offers": "catalog_offers_full"}, jobs.catalog_drop_reasons),
 }
 
