@@ -221,7 +221,9 @@ def linked_classes(firsts: DataFrame, buckets: DataFrame, units: DataFrame, work
         )
 
     rows = written(crowded(buckets), f"{work_dir}/buckets")
-    units = written(units.join(rows.select("doc_id").distinct(), "doc_id"), f"{work_dir}/units")  # texts alone in all buckets stay behind
+    # texts that are alone in all their buckets stay behind; the ids are written first, so that Spark knows how few they are
+    met = written(rows.select("doc_id").distinct(), f"{work_dir}/met")
+    units = written(units.join(met, "doc_id"), f"{work_dir}/units")
     centres = rows.groupBy("key").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
     pairs = written(rows.join(centres, "key").where("doc_id <> centre").select("key", "centre", "doc_id"), f"{work_dir}/pairs")
     links = written(verified(pairs.select("centre", "doc_id").distinct(), units, similarity), f"{work_dir}/links")
