@@ -3,8 +3,8 @@
 A radius search is not an equi-join, and a cross join of lookups and places grows with their product. Instead the
 sphere is cut into cells of about the radius: each place lists every cell its radius cap touches (a fixed, small
 number, widening with latitude and wrapping at 180 degrees), each position falls in exactly one cell, and an
-equi-join on the cell yields the candidate pairs, which the exact haversine test then filters. Positions are matched
-once however many lookups have them; reports work on positions as far as they can.
+equi-join on the cell yields the candidate pairs, which the exact haversine test then filters. Reports match each
+position once, however many lookups have it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ecoshelf.functions import geo
 from ecoshelf.operators.dedupe import pick_one
+from ecoshelf.operators.joins import broadcast_if_small, spread
 
 KINDS = ("zerowasteshop", "recyclebox")
 
@@ -99,11 +100,8 @@ def probe_cell(lat, lng, km: float):
     return cell_lat, cell_lng
 
 
-def near_positions(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
-    """All places within ``km`` of each different position: grid-cell equi-join, then the exact haversine test.
-
-    Very many lookups share a position (all that fell back to the home centre do), so each position is matched once.
-    """
+def places_in_reach(located: DataFrame, markers: DataFrame, km: float) -> DataFrame:
+    """``located`` (with ``lat, lng``) and every place within ``km``: grid-cell equi-join, then the exact haversine test."""
     cells = place_cells(
         markers.select(
             "place_id", "kind", "title", "latlng", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"),
@@ -112,21 +110,28 @@ def near_positions(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFA
         km,
     ).drop("lat", "lng")
     cell_lat, cell_lng = probe_cell(F.col("lat"), F.col("lng"), km)
-    positions = resolved.select("lat", "lng").distinct().select("lat", "lng", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng"))
     angle = geo.central_angle(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
     return (
-        positions.join(cells, ["cell_lat", "cell_lng"])
+        located.select("*", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng"))
+        .join(broadcast_if_small(cells), ["cell_lat", "cell_lng"])
         .withColumn("_angle", angle)
         .where(F.col("_angle") <= geo.radius_angle(km))
-        .select("lat", "lng", "place_id", "kind", "title", "latlng", geo.angle_to_km(F.col("_angle")).alias("distance_km"))
+        .select(*located.columns, "place_id", "kind", "title", "latlng", geo.angle_to_km(F.col("_angle")).alias("distance_km"))
     )
 
 
+def near_positions(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
+    """All places within ``km`` of each different position, for reports that need no single lookups.
+
+    Very many lookups share a position (all that fell back to the home centre do), so each position is matched once.
+    """
+    return places_in_reach(spread(resolved.select("lat", "lng"), "lat", "lng").distinct(), markers, km)
+
+
 def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
-    """All (lookup, place) pairs within ``km``."""
-    return resolved.join(near_positions(resolved, markers, km), ["lat", "lng"]).select(
-        "probe_id", "user_nb", "place_id", "kind", "title", "latlng", "distance_km"
-    )
+    """All (lookup, place) pairs within ``km``; lookups stay spread by their id, also those with the same position."""
+    located = spread(resolved.select("probe_id", "user_nb", "lat", "lng"), "probe_id")
+    return places_in_reach(located, markers, km).drop("lat", "lng")
 
 
 def nearest_places(resolved: DataFrame, near: DataFrame) -> DataFrame:
