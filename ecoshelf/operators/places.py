@@ -5,6 +5,10 @@ sphere is cut into cells of about the radius: each place lists every cell its ra
 number, widening with latitude and wrapping at 180 degrees), each position falls in exactly one cell, and an
 equi-join on the cell yields the candidate pairs, which the exact haversine test then filters. Reports match each
 position once, however many lookups have it.
+
+Where both lookups and places are dense, one cell holds very many pairs. Such a cell is cut into blocks of a few thousand
+rows on either side, and there are as many tasks as the counted pairs need. Reports reduce the pairs in the task that
+finds them, so that pairs are never sent on.
 """
 
 from __future__ import annotations
@@ -16,9 +20,12 @@ from pyspark.sql import functions as F
 
 from ecoshelf.functions import geo
 from ecoshelf.operators.dedupe import pick_one
-from ecoshelf.operators.joins import broadcast_if_small, spread
+from ecoshelf.operators.joins import broadcast_if_small
 
 KINDS = ("zerowasteshop", "recyclebox")
+CELL = ["cell_lat", "cell_lng"]
+BLOCK_ROWS = 3000  # of either side of a cell that are compared together
+TASK_PAIRS = 20_000_000  # pairs that a task compares, about
 
 
 def resolve_probes(probes: DataFrame) -> DataFrame:
@@ -69,8 +76,8 @@ def _grid(km: float) -> tuple[int, int, float, float]:
     return n_lat, n_lng, 180.0 / n_lat, 360.0 / n_lng
 
 
-def place_cells(markers: DataFrame, km: float) -> DataFrame:
-    """Every grid cell that a place's radius cap touches, one row per (place, cell)."""
+def reached_cells(located: DataFrame, km: float) -> DataFrame:
+    """``located`` (with ``lat, lng``) once for every grid cell that the radius cap around it touches."""
     n_lat, n_lng, lat_size, lng_size = _grid(km)
     cover = math.degrees(geo.radius_angle(km)) * (1 + 1e-6) + 1e-9
     lat, lng = F.col("lat"), F.col("lng")
@@ -85,11 +92,15 @@ def place_cells(markers: DataFrame, km: float) -> DataFrame:
     full = half >= 180.0
     lng_lo = F.when(full, F.lit(0)).otherwise(F.floor((lng - half + 180.0) / lng_size)).cast("int")
     lng_hi = F.when(full, F.lit(n_lng - 1)).otherwise(F.floor((lng + half + 180.0) / lng_size)).cast("int")
-    cells = markers.select("*", F.explode(F.sequence(lat_lo, lat_hi)).alias("cell_lat"))
+    lng_hi = F.least(lng_hi, lng_lo + F.lit(n_lng - 1))  # each cell once where the cap goes round the whole circle
+    cells = located.select("*", F.explode(F.sequence(lat_lo, lat_hi)).alias("cell_lat"))
     cells = cells.select("*", F.explode(F.sequence(lng_lo, lng_hi)).alias("_lng_i"))
-    return cells.withColumn("cell_lng", F.pmod(F.col("_lng_i"), F.lit(n_lng))).drop("_lng_i").dropDuplicates(
-        ["place_id", "cell_lat", "cell_lng"]
-    )
+    return cells.withColumn("cell_lng", F.pmod(F.col("_lng_i"), F.lit(n_lng))).drop("_lng_i")
+
+
+def place_cells(markers: DataFrame, km: float) -> DataFrame:
+    """Every grid cell that a place's radius cap touches, one row per (place, cell)."""
+    return reached_cells(markers, km).dropDuplicates(["place_id", *CELL])
 
 
 def probe_cell(lat, lng, km: float):
@@ -100,6 +111,27 @@ def probe_cell(lat, lng, km: float):
     return cell_lat, cell_lng
 
 
+def same_cell(left: DataFrame, right: DataFrame) -> DataFrame:
+    """All pairs of rows of the same grid cell, in blocks over as many tasks as their number needs."""
+    rows = lambda df, name: df.groupBy(*CELL).agg(F.count(F.lit(1)).alias(name))
+    blocks = lambda name: F.ceil(F.col(name) / BLOCK_ROWS).cast("int")
+    load = rows(left, "_left").join(rows(right, "_right"), CELL)
+    pairs = load.agg(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0.0
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / TASK_PAIRS))
+    small = broadcast_if_small(right)
+    if small is not right:
+        return left.repartition(tasks, F.xxhash64(*left.columns)).join(small, CELL)
+    crowded = load.where(F.greatest("_left", "_right") > BLOCK_ROWS).select(*CELL, blocks("_left").alias("_m"), blocks("_right").alias("_n"))
+
+    def dealt(df: DataFrame, own: str, of: str, other: str, others: str) -> DataFrame:
+        """Each row in one block of its own side, once for every block of the other side."""
+        placed = df.join(crowded, CELL, "left").withColumn(own, F.coalesce(F.pmod(F.xxhash64(*df.columns), F.col(of)).cast("int"), F.lit(0)))
+        spots = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(others), F.lit(1)) - 1)))
+        return spots.drop("_m", "_n").repartition(tasks, *CELL, "_i", "_j")
+
+    return dealt(left, "_i", "_m", "_j", "_n").join(dealt(right, "_j", "_n", "_i", "_m"), [*CELL, "_i", "_j"]).drop("_i", "_j")
+
+
 def places_in_reach(located: DataFrame, markers: DataFrame, km: float) -> DataFrame:
     """``located`` (with ``lat, lng``) and every place within ``km``: grid-cell equi-join, then the exact haversine test."""
     cells = place_cells(
@@ -112,8 +144,7 @@ def places_in_reach(located: DataFrame, markers: DataFrame, km: float) -> DataFr
     cell_lat, cell_lng = probe_cell(F.col("lat"), F.col("lng"), km)
     angle = geo.central_angle(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
     return (
-        located.select("*", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng"))
-        .join(broadcast_if_small(cells), ["cell_lat", "cell_lng"])
+        same_cell(located.select("*", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng")), cells)
         .withColumn("_angle", angle)
         .where(F.col("_angle") <= geo.radius_angle(km))
         .select(*located.columns, "place_id", "kind", "title", "latlng", geo.angle_to_km(F.col("_angle")).alias("distance_km"))
@@ -125,13 +156,12 @@ def near_positions(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFA
 
     Very many lookups share a position (all that fell back to the home centre do), so each position is matched once.
     """
-    return places_in_reach(spread(resolved.select("lat", "lng"), "lat", "lng").distinct(), markers, km)
+    return places_in_reach(resolved.select("lat", "lng").distinct(), markers, km)
 
 
 def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
     """All (lookup, place) pairs within ``km``; lookups stay spread by their id, also those with the same position."""
-    located = spread(resolved.select("probe_id", "user_nb", "lat", "lng"), "probe_id")
-    return places_in_reach(located, markers, km).drop("lat", "lng")
+    return places_in_reach(resolved.select("probe_id", "user_nb", "lat", "lng"), markers, km).drop("lat", "lng")
 
 
 def nearest_places(resolved: DataFrame, near: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ecoshelf.functions import geo
 from ecoshelf.operators import places as ops
@@ -75,3 +76,33 @@ def test_grid_join_equals_brute_force_on_random_points(spark):
     limit = geo.radius_angle(25.0)
     expected = {(p[0], q[0]) for p in probes for q in places if angle(p[2], p[3], q[1], q[2]) <= limit}
     assert _pairs(spark, probes, places, km=25.0) == expected
+
+
+def _crowd(spark, lookups, places):
+    """Made-up lookups and places within a few kilometres of the home centre, several lookups per member."""
+    near = lambda n, seed: [F.lit(geo.DEFAULT_LAT) + F.rand(seed) * 0.15, F.lit(geo.DEFAULT_LNG) + F.rand(seed + 1) * 0.15]
+    lat, lng = near(lookups, 1)
+    resolved = spark.range(lookups).select(
+        F.col("id").alias("probe_id"), F.when(F.col("id") % 7 > 0, F.col("id") % 40).alias("user_nb"), lat.alias("lat"), lng.alias("lng"),
+        F.lit(False).alias("defaulted"),
+    )
+    lat, lng = near(places, 3)
+    ident, kind = F.format_string("p%05d", "id"), F.when(F.col("id") % 2 == 0, ops.KINDS[0]).otherwise(ops.KINDS[1])
+    markers = spark.range(places).select(ident.alias("place_id"), kind.alias("kind"), ident.alias("title"), lat.alias("lat"), lng.alias("lng"))
+    return resolved.localCheckpoint(), markers.withColumn("latlng", F.array("lat", "lng")).localCheckpoint()
+
+
+def test_crowded_cell_is_shared_out_and_loses_no_pair(spark, monkeypatch):
+    resolved, markers = _crowd(spark, 400, 300)
+    angle = geo.central_angle(F.col("a.lat"), F.col("a.lng"), F.col("b.lat"), F.col("b.lng"))
+    pairs = resolved.alias("a").crossJoin(markers.alias("b")).where(angle <= geo.radius_angle(10.0))
+    expected = sorted(map(tuple, pairs.select("a.probe_id", "b.place_id").collect()))
+    for small in (True, False):
+        monkeypatch.setattr(ops, "TASK_PAIRS", 2000)
+        monkeypatch.setattr(ops, "BLOCK_ROWS", 50)
+        if not small:
+            monkeypatch.setattr(ops, "broadcast_if_small", lambda df: df)
+        found = ops.radius_join(resolved, markers)
+        assert sorted((r.probe_id, r.place_id) for r in found.collect()) == expected
+        per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(per_task) < len(expected) / 8
