@@ -164,9 +164,17 @@ def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT
     return places_in_reach(resolved.select("probe_id", "user_nb", "lat", "lng"), markers, km).drop("lat", "lng")
 
 
-def nearest_places(resolved: DataFrame, near: DataFrame) -> DataFrame:
-    """The nearest place of each kind per lookup, ties by place id; ``near`` has the places of each position."""
-    picked = pick_one(near.select("lat", "lng", "kind", "distance_km", "place_id"), ["lat", "lng", "kind"],
+def nearest_places(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
+    """The nearest place of each kind per lookup, ties by place id.
+
+    The least distance of each position is a plain number, which every task keeps while it compares. A second search then
+    finds only the places at that distance.
+    """
+    least = near_positions(resolved, markers, km).groupBy("lat", "lng", "kind").agg(F.min("distance_km").alias("least"))
+    tied = places_in_reach(least.withColumnRenamed("kind", "nearest_kind"), markers, km).where(
+        (F.col("kind") == F.col("nearest_kind")) & (F.col("distance_km") == F.col("least"))
+    )
+    picked = pick_one(tied.select("lat", "lng", "kind", "distance_km", "place_id"), ["lat", "lng", "kind"],
                       ["distance_km", "place_id"])
     return resolved.join(picked, ["lat", "lng"]).select("probe_id", "kind", "place_id", "distance_km")
 

@@ -42,7 +42,7 @@ def nearby_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.nearest_places(*_near(spark, tables_dir))
+    return ops.nearest_places(resolve_probes(spark, tables_dir), _markers(spark, tables_dir))
 
 
 def nearby_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
