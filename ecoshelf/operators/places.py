@@ -188,11 +188,29 @@ def nearby_place_counts(resolved: DataFrame, near: DataFrame) -> DataFrame:
     )
 
 
-def place_demand(markers: DataFrame, resolved: DataFrame, near: DataFrame) -> DataFrame:
-    """Lookups and members that had each place in range, from one row per position and user."""
+def place_demand(markers: DataFrame, resolved: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
+    """Lookups and members that had each place in range.
+
+    Here lookups are listed in every cell they reach and a place in its own cell only. A cell then has all positions from
+    which a member can reach its places in one row, so members are counted without collecting pairs to tell them apart.
+    """
     users = resolved.groupBy("lat", "lng", "user_nb").agg(F.count(F.lit(1)).alias("lookups"))
-    demand = near.select("lat", "lng", "place_id").join(users, ["lat", "lng"]).groupBy("place_id").agg(
-        F.sum("lookups").alias("probes"), F.countDistinct("user_nb").alias("members")
+    alone = F.when(F.col("user_nb").isNull(), F.struct("lat", "lng"))  # lookups without a member have nothing in common
+    members = reached_cells(users, km).groupBy(*CELL, "user_nb", alone.alias("alone")).agg(
+        F.collect_list(F.struct("lat", "lng", "lookups")).alias("spots")
+    ).drop("alone")
+    cell_lat, cell_lng = probe_cell(F.col("lat"), F.col("lng"), km)
+    placed = markers.dropDuplicates(["place_id"]).select(
+        "place_id", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"), cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng")
+    )
+
+    def in_reach(total, spot):
+        angle = geo.central_angle(spot["lat"], spot["lng"], F.col("p_lat"), F.col("p_lng"))
+        return total + F.when(angle <= geo.radius_angle(km), spot["lookups"]).otherwise(F.lit(0))
+
+    found = same_cell(members, placed).select("place_id", "user_nb", F.aggregate("spots", F.lit(0).cast("long"), in_reach).alias("n"))
+    demand = found.groupBy("place_id").agg(
+        F.sum("n").alias("probes"), F.count_if((F.col("n") > 0) & F.col("user_nb").isNotNull()).alias("members")
     )
     return markers.select("place_id", "kind").join(demand, "place_id", "left").select(
         "place_id", "kind", F.coalesce("probes", F.lit(0)).alias("probes"),

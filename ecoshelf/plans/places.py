@@ -50,7 +50,7 @@ def nearby_place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def place_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.place_demand(_markers(spark, tables_dir), *_near(spark, tables_dir))
+    return ops.place_demand(_markers(spark, tables_dir), resolve_probes(spark, tables_dir))
 
 
 def dedupe_places(spark: SparkSession, tables_dir: str) -> DataFrame:

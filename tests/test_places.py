@@ -106,3 +106,21 @@ def test_crowded_cell_is_shared_out_and_loses_no_pair(spark, monkeypatch):
         assert sorted((r.probe_id, r.place_id) for r in found.collect()) == expected
         per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
         assert max(per_task) < len(expected) / 8
+
+
+def test_reports_equal_a_count_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ops, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(ops, "broadcast_if_small", lambda df: df)
+    resolved, markers = _crowd(spark, 400, 300)
+    pairs = ops.radius_join(resolved, markers).collect()
+    users, lookups, nearest = {}, {}, {}
+    for r in pairs:
+        users.setdefault(r.place_id, set()).add(r.user_nb)
+        lookups[r.place_id] = lookups.get(r.place_id, 0) + 1
+        nearest[r.probe_id, r.kind] = min(nearest.get((r.probe_id, r.kind), (99.0, "")), (r.distance_km, r.place_id))
+    demand = ops.place_demand(markers, resolved).collect()
+    assert {r.place_id: (r.probes, r.members) for r in demand} == {
+        p.place_id: (lookups.get(p.place_id, 0), len(users.get(p.place_id, set()) - {None})) for p in markers.collect()
+    }
+    got = ops.nearest_places(resolved, markers).collect()
+    assert {(r.probe_id, r.kind): (r.distance_km, r.place_id) for r in got} == nearest and len(got) == len(nearest)
