@@ -23,3 +23,13 @@ def test_no_collection_of_segments_grows_with_a_common_passage(spark, work_dir):
     assert got == plain and len(got) == len(rows)
     assert got[0].n_removed == got[200].n_removed == 0 and got[201].n_removed >= 80
     assert all(got[i].n_removed >= 150 and got[i].n_spans == 1 for i in range(1, 120))
+
+
+def test_texts_are_shuffled_once(spark, capsys):
+    passage = "these words stand in two of the documents, from the first letter to the very last one"
+    docs = make_documents(spark, [(1, "one " + passage, None, None), (2, passage + " two", None, None), (3, "short", None, None)])
+    result = without_repeats(docs)
+    assert sorted((r.doc_id, r.n_removed) for r in result.collect()) == [(1, 0), (2, len(passage)), (3, 0)]
+    result.explain()
+    final_plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == 2
