@@ -9,7 +9,7 @@ import pytest
 from ecoshelf.functions import wallclock
 from ecoshelf.operators import activity as act
 from ecoshelf.operators import points as pts
-from ecoshelf.operators.matching import match_across_shops
+from ecoshelf.operators.matching import match_across_shops, matches_by_set, products
 from ecoshelf.sources.activity import first_records, rejected_records, valid_events
 from ecoshelf.sources.pages import fetch_id
 from ecoshelf.sources.tables import SCHEMAS, stream_table
@@ -116,3 +116,14 @@ def test_similar_titles_across_shops(spark):
         ("kurly", "A B C D E", "naver"): ("A B C", 0.6, None, 4.0), ("kurly", "A B C D E", "ssg"): ("A B C D", 0.8, None, 1.0),
     }
     assert match_across_shops(offers.limit(0)).count() == 0
+
+
+def test_titles_meet_few_others_however_many_share_a_word(spark):
+    rows = [(shop, f"tea green {i}", "2L", 1.0) for shop in ("naver", "ssg") for i in range(200)]
+    long = "tea a b c d e f g h i j k"
+    rows += [("naver", long, "2L", 1.0), ("ssg", long + " l", "2L", 2.0), ("ssg", "a b c d e f g h", "2L", 3.0)]
+    offers = spark.createDataFrame(rows, "source string, title string, volume string, price_unit double")
+    assert matches_by_set(products(offers), 50).count() <= 400 * 4  # of 80,000 pairs that are similar enough
+    got = {(r.source, r.title): r.match_title for r in match_across_shops(offers).collect()}
+    assert got[("naver", long)] == long + " l" and got[("ssg", "a b c d e f g h")] == long
+    assert all(got[(shop, title)] == title for shop, title, *_ in rows[:400]) and len(got) == 403
