@@ -5,9 +5,9 @@ limit after it was logged; that per-row rule is applied first. A redelivered lin
 later, so among on-time copies the first is the one kept: ``dropDuplicatesWithinWatermark`` removes the rest while
 the watermark bounds the dedupe state.
 
-Window counts use Spark's stateful aggregation in update mode and go to a changelog sink. Counts are kept apart by when
-their events were seen: once the watermark has passed such a span, no more events can join it and its state is dropped.
-The state thus holds the last hour or so, however long the stream runs, and readers add up the spans of a window.
+Every event leaves that step once, so each micro-batch counts its own events per window and readers add up the counts of
+all batches. The stream's only state is thus the lines of the last hour or so, and of the batch at work. It is kept on the
+executors' disks, as a stream that catches up may read a long log in one batch.
 
 The enriched feed needs the first delivery of every line even when copies arrive days apart, so it works per
 micro-batch: the batch's first deliveries are anti-joined with the events already published for the same days.
@@ -24,7 +24,7 @@ from ecoshelf.sources.activity import (
     EVENT_COLUMNS, LOGIN, first_deliveries, first_of_equal, first_records, format_line, rejected, rejected_records, valid_events,
 )
 from ecoshelf.sources.tables import read_table, stream_path, stream_table
-from ecoshelf.streaming.sinks import BATCH, current_state, read_sink, run_until_caught_up, write_batch
+from ecoshelf.streaming.sinks import BATCH, read_sink, run_until_caught_up, write_batch
 
 LATENESS = "10 minutes"
 WATERMARK_DELAY = "30 minutes"  # above the lateness limit, so that no on-time event is late for the watermark
@@ -49,7 +49,10 @@ def live_events(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def live_counts(events: DataFrame, key: str, window: str, slide: str | None = None) -> DataFrame:
-    """``window_start, window_end, seen``, ``key``, events and logins, per window and span in which events were seen."""
+    """``window_start, window_end, seen``, ``key``, events and logins, per window and span in which events were seen.
+
+    On a stream the state of such a span is dropped once the watermark has passed it, as no more events can join it.
+    """
     placed = events.select("seen_ts", key, "message", F.explode(window_starts(F.col("log_tm"), window, slide)).alias("window_start"))
     counts = placed.groupBy(F.window("seen_ts", SEEN_SPAN).alias("w"), "window_start", key).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("message") == LOGIN).alias("logins")
@@ -62,18 +65,18 @@ def windowed_activity(
     spark: SparkSession, tables_dir: str, run_id: str | None = None, source: str | None = None,
     max_files_per_trigger: int | None = None, window: str = WINDOW, lateness: str = LATENESS,
 ) -> DataFrame:
-    """Page-view counts in tumbling windows per page, kept current per micro-batch; the final state is returned."""
+    """Page-view counts in tumbling windows per page, added to by each micro-batch; the final counts are returned."""
     out = run_dir(spark, "windowed_activity", run_id)
     events = live_events(_log_stream(spark, tables_dir, source, max_files_per_trigger), lateness)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/changes", batch_id)
+        write_batch(live_counts(batch, "log_kb", window), f"{out}/counts", batch_id)
 
-    run_until_caught_up(live_counts(events, "log_kb", window), process, f"{out}/checkpoint", f"windowed_activity_{out[-8:]}", "update")
-    state = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "log_kb", "seen"])
-    if state is None:
+    run_until_caught_up(events, process, f"{out}/checkpoint", f"windowed_activity_{out[-8:]}", state_on_disk=True)
+    counts = read_sink(spark, f"{out}/counts")
+    if counts is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, log_kb string, events long")
-    return state.groupBy("window_start", "window_end", "log_kb").agg(F.sum("events").alias("events"))
+    return counts.groupBy("window_start", "window_end", "log_kb").agg(F.sum("events").alias("events"))
 
 
 def sliding_activity(
@@ -82,22 +85,22 @@ def sliding_activity(
 ) -> DataFrame:
     """Events, distinct members and logins in sliding windows.
 
-    Distinct counts do not merge across micro-batches, so the stream keeps per (window, member) counts in state
-    and the result folds members per window from the latest changelog values.
+    Distinct counts do not merge across micro-batches, so each batch writes its counts per (window, member) and the result
+    folds them per window.
     """
     out = run_dir(spark, "sliding_activity", run_id)
     events = live_events(_log_stream(spark, tables_dir, source, max_files_per_trigger), lateness)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/changes", batch_id)
+        write_batch(live_counts(batch, "member_id", window, slide), f"{out}/counts", batch_id)
 
-    run_until_caught_up(live_counts(events, "member_id", window, slide), process, f"{out}/checkpoint", f"sliding_activity_{out[-8:]}", "update")
-    current = current_state(spark, f"{out}/changes", f"{out}/snapshots", ["window_start", "member_id", "seen"])
-    if current is None:
+    run_until_caught_up(events, process, f"{out}/checkpoint", f"sliding_activity_{out[-8:]}", state_on_disk=True)
+    counts = read_sink(spark, f"{out}/counts")
+    if counts is None:
         return spark.createDataFrame(
             [], "window_start timestamp_ntz, window_end timestamp_ntz, events long, members long, logins long"
         )
-    return current.groupBy("window_start", "window_end").agg(
+    return counts.groupBy("window_start", "window_end").agg(
         F.sum("events").alias("events"), F.countDistinct("member_id").alias("members"), F.sum("logins").alias("logins")
     )
 

@@ -18,6 +18,7 @@ from ecoshelf.sources.tables import read_table
 from ecoshelf.streaming import activity as sa
 from ecoshelf.streaming import ledger as sl
 from ecoshelf.streaming import listings as ss
+from ecoshelf.streaming.sinks import run_until_caught_up
 from tests.conftest import assert_same_rows
 
 PIECES = 4
@@ -69,6 +70,17 @@ def test_sliding_activity_equals_batch(spark, sf001, tmp_path):
                      [tuple(r) for r in expected.collect()])
 
 
+def test_live_windows_keep_only_lines_as_state_and_on_disk(spark, sf001, monkeypatch):
+    ended = []
+    monkeypatch.setattr(sa, "run_until_caught_up", lambda *a, **k: ended.append(run_until_caught_up(*a, **k)))
+    assert sa.sliding_activity(spark, sf001).count() > 0 and sa.windowed_activity(spark, sf001).count() > 0
+    for query in ended:
+        states = query.recentProgress[0]["stateOperators"]
+        assert [state["operatorName"] for state in states] == ["dedupeWithinWatermark"]
+        assert "rocksdbPutCount" in states[0]["customMetrics"]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_publish_activity_equals_batch(spark, request, tables, tmp_path):
     base = request.getfixturevalue(tables)
