@@ -128,6 +128,14 @@ def test_language_model_beats_single_words(spark, odd_rows, work_dir):
     assert model_scores(make_documents(spark, []), work_dir + "c").count() == 0
 
 
+def test_language_model_learns_what_follows_rare_words(spark, work_dir):
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.choices(range(500), k=40)), None, None) for i in range(400)]
+    got = model_scores(make_documents(spark, rows), work_dir).where("held_out").collect()
+    # each a is under 0.2 % of all words and settles the next one, so half of the words cost next to nothing
+    assert sum(r.score for r in got) > 0.65 * sum(r.base_score for r in got)
+
+
 def test_additive_model_learns_a_pair():
     x = np.random.default_rng(4).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)
