@@ -24,6 +24,7 @@ B = 0.75
 TOP_K = 30
 SCORE_DIGITS = 6
 LEVELS_PER_POINT = 10
+CANDIDATES_PER_TASK = 1_000_000
 
 
 class SearchIndex(NamedTuple):
@@ -112,7 +113,7 @@ def read_index(spark: SparkSession, path: str) -> SearchIndex | None:
 
 
 def reachable_levels(term_sets: DataFrame, index: SearchIndex) -> DataFrame:
-    """``qkey, field, term, level``: the levels whose texts may be among the best rows of a term set.
+    """``qkey, field, term, level, held``: the levels whose texts may be among the best rows of a term set, and their rows.
 
     A text with a score of ``goal`` or more has, for each of its terms, at least the weight that is missing when all
     other terms add their largest one.
@@ -123,7 +124,7 @@ def reachable_levels(term_sets: DataFrame, index: SearchIndex) -> DataFrame:
     slack = 10 ** -(SCORE_DIGITS - 1)  # scores that are equal once rounded stay together
     needed = wanted.select("qkey", "field", "term", (goal - others - slack).alias("least"))
     return needed.join(index.levels, ["field", "term"]).where(F.col("top") >= F.col("least")).select(
-        "qkey", "field", "term", "level"
+        "qkey", "field", "term", "level", F.col("n").alias("held")
     )
 
 
@@ -133,9 +134,25 @@ def top_hits(scored: DataFrame, keys: list[str], row: str, k: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def needed_texts(texts: DataFrame, k: int) -> DataFrame:
+    """Of the best ``texts`` of a search in each field, those that fewer than ``k`` rows (``n`` of each text) surely come before."""
+    texts = texts.withColumn("shown", F.round("score", SCORE_DIGITS))
+    so_far = F.sum("n").over(Window.partitionBy("qkey", "field").orderBy(F.desc("shown")))  # equal scores are all in it
+    return texts.withColumn("ahead", so_far - F.sum("n").over(Window.partitionBy("qkey", "field", "shown"))).where(F.col("ahead") < k)
+
+
 def best_rows(term_sets: DataFrame, index: SearchIndex, k: int = TOP_K) -> DataFrame:
-    """``qkey, doc, score, rank``: the ``k`` best rows of each term set (``qkey, terms``); a row counts its better field."""
-    hits = spread(index.postings).join(reachable_levels(term_sets, index), ["field", "term", "level"])
-    texts = top_hits(hits.groupBy("qkey", "field", "text").agg(F.sum("w").alias("score")), ["qkey", "field"], "text", k)
+    """``qkey, doc, score, rank``: the ``k`` best rows of each term set (``qkey, terms``); a row counts its better field.
+
+    Few levels can hold many candidates, so these are counted first and dealt out by their number.
+    """
+    levels = reachable_levels(term_sets, index)
+    held = levels.agg(F.sum("held")).first()[0] or 0
+    parts = max(levels.sparkSession.sparkContext.defaultParallelism, held // CANDIDATES_PER_TASK + 1)
+    hits = spread(index.postings).join(levels, ["field", "term", "level"]).select("qkey", "field", "text", "w", "n")
+    scored = hits.repartition(parts, "qkey", "field", "text").groupBy("qkey", "field", "text").agg(
+        F.sum("w").alias("score"), F.max("n").alias("n")
+    )
+    texts = needed_texts(top_hits(scored, ["qkey", "field"], "text", k), k)
     rows = texts.join(index.rows, ["field", "text"]).select("qkey", "score", F.explode("first").alias("doc"))
-    return top_hits(rows.groupBy("qkey", "doc").agg(F.max("score").alias("score")), ["qkey"], "doc", k)
+    return top_hits(rows.repartition(parts, "qkey").groupBy("qkey", "doc").agg(F.max("score").alias("score")), ["qkey"], "doc", k)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ecoshelf.functions.text import tokens
 from ecoshelf.operators import search as ops
+from ecoshelf.operators import search_index
 from ecoshelf.operators.search_index import best_rows, read_index, reachable_levels, weighted_texts, write_index
 from ecoshelf.plans import search as jobs
 from ecoshelf.plans.sqltext import compose
@@ -84,3 +85,15 @@ def test_bounded_search_finds_the_best_of_all_rows(spark, tmp_path):
     assert {key: doc for key, (_, doc) in got.items()} == {key: doc for key, (_, doc) in expected.items()}
     assert all(got[key][0] == pytest.approx(expected[key][0], abs=2e-6) for key in got)
     assert reachable_levels(term_sets, index).join(index.postings, ["field", "term", "level"]).count() < index.postings.count()
+
+
+def test_search_deals_candidates_by_their_number(spark, tmp_path, monkeypatch):
+    # Made-up rows: every title holds "water", and most volumes are the same.
+    catalog = spark.createDataFrame([(str(i), f"water {i % 90} {'x ' * (i % 7)}", f"{i % 3}l") for i in range(400)], "id string, title string, volume string")
+    term_sets = spark.createDataFrame([(t, t.split()) for t in ("water", "water 1l", "1l", "7 2l", "none")], "qkey string, terms array<string>")
+    index = write_index(spark, catalog, str(tmp_path), k=9)
+    as_rows = lambda df: sorted((r.qkey, r["rank"], r.doc, round(r.score, 6)) for r in df.collect())
+    whole = as_rows(best_rows(term_sets, index, 9))
+    monkeypatch.setattr(search_index, "CANDIDATES_PER_TASK", 10)
+    spread_out = best_rows(term_sets, index, 9)
+    assert spread_out.rdd.getNumPartitions() > 40 and as_rows(spread_out) == whole and len(whole) == 36
