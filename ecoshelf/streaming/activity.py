@@ -24,7 +24,7 @@ from ecoshelf.sources.activity import (
     EVENT_COLUMNS, LOGIN, first_deliveries, first_of_equal, first_records, format_line, rejected, rejected_records, valid_events,
 )
 from ecoshelf.sources.tables import read_table, stream_path, stream_table
-from ecoshelf.streaming.sinks import BATCH, read_sink, run_until_caught_up, write_batch
+from ecoshelf.streaming.sinks import BATCH, parts_for, read_sink, run_until_caught_up, write_batch
 
 LATENESS = "10 minutes"
 WATERMARK_DELAY = "30 minutes"  # above the lateness limit, so that no on-time event is late for the watermark
@@ -147,6 +147,10 @@ def publish_activity(
     events_path, archive_path, rejects_path = f"{out}/events", f"{out}/archive", f"{out}/rejects"
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        with parts_for(batch):
+            publish(batch, batch_id)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(rejected(batch).select("log_id", "line", "reason"), rejects_path, batch_id)
         firsts = first_deliveries(batch).withColumn("day", F.to_date("log_tm"))
         previous = read_sink(spark, events_path)

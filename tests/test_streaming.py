@@ -175,3 +175,20 @@ def test_rerun_without_new_input_returns_the_same_state(spark, sf001, tmp_path):
     first = {tuple(r) for r in sl.streaming_member_totals(spark, sf001, run_id=run_id, source=landing).collect()}
     again = {tuple(r) for r in sl.streaming_member_totals(spark, sf001, run_id=run_id, source=landing).collect()}
     assert first == again and len(first) > 0
+
+
+def test_long_batches_of_the_log_are_shuffled_into_more_parts(spark, sf001, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sa, "parts_for", lambda batch, parts_for=sa.parts_for: parts_for(batch, 50))
+    lines = read_table(spark, sf001, "activity_log").count()
+    firsts = sa.first_deliveries
+
+    def explained(batch):
+        found = firsts(batch)
+        found.explain()
+        return found
+
+    monkeypatch.setattr(sa, "first_deliveries", explained)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    sa.publish_activity(spark, sf001)
+    assert f", {lines // 50 + 1}), ENSURE_REQUIREMENTS" in capsys.readouterr().out
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
