@@ -22,7 +22,7 @@ from ecoshelf.plans.catalog import build_catalog
 from ecoshelf.session import run_dir
 from ecoshelf.sources import listings as io
 from ecoshelf.sources.tables import stream_path, stream_table
-from ecoshelf.streaming.sinks import BATCH, newest_buckets, read_sink, replace_rows, run_until_caught_up, write_batch
+from ecoshelf.streaming.sinks import BATCH, newest_buckets, parts_for, read_sink, replace_rows, run_until_caught_up, write_batch
 
 
 def streaming_listing_ingest(
@@ -81,9 +81,10 @@ def streaming_search(
     hits_path, refused_path = f"{out}/hits", f"{out}/refused"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        hits, refused = srch.search_catalog(batch, index, k)
-        write_batch(hits, hits_path, batch_id)
-        write_batch(refused, refused_path, batch_id)
+        with parts_for(batch):
+            hits, refused = srch.search_catalog(batch, index, k)
+            write_batch(hits, hits_path, batch_id)
+            write_batch(refused, refused_path, batch_id)
 
     run_until_caught_up(queries, process, f"{out}/checkpoint", f"streaming_search_{out[-8:]}")
     hits = read_sink(spark, hits_path)
