nearest_places: keep the second search in the tasks of the first

Symptom: The job shuffled about eleven times the size of its input.
Evidence: Counting the second search's rows ran the whole first search an extra time, and positions were dealt out anew for grouping, for the second search and for the choice. 200,000 lookups and 2,524 places: 71 MB shuffled, 12,836 CPU seconds a GB.
Fix: Positions are dealt out once, by position and map cell, and grouped by both, so they stay in place until lookups are joined. The second search takes its task count from the first. A task gets about 10,000 rows at most, which bounds what it keeps in memory.
Effect: at 1 GB of input CPU 1605 -> 1090 s, shuffle 0.71 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.11 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 84 -> 173 MB; at 6 GB of input CPU 7684 -> 5958 s, shuffle 4.18 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.63 GB, longest task 116 -> 110 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1387 -> 1287 s, shuffle 0.71 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.11 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 84 -> 173 MB.

@@ -26,6 +26,7 @@ KINDS = ("zerowasteshop", "recyclebox")
 CELL = ["cell_lat", "cell_lng"]
 BLOCK_ROWS = 3000  # of either side of a cell that are compared together
 TASK_PAIRS = 20_000_000  # pairs that a task compares, about
+TASK_ROWS = 10_000  # rows that a task finds pairs for, about; reports keep what they find for each row in memory
 
 
 def resolve_probes(probes: DataFrame) -> DataFrame:
@@ -111,16 +112,23 @@ def probe_cell(lat, lng, km: float):
     return cell_lat, cell_lng
 
 
-def same_cell(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs of rows of the same grid cell, in blocks over as many tasks as their number needs."""
+def same_cell(left: DataFrame, right: DataFrame, searched: DataFrame | None = None) -> DataFrame:
+    """All pairs of rows of the same grid cell, in blocks over as many tasks as their number needs.
+
+    If ``left`` was itself found by searching the rows ``searched``, those are counted in its place, since counting ``left``
+    would repeat that search. Where ``right`` goes to every task, ``left`` stays in the tasks that found it.
+    """
     rows = lambda df, name: df.groupBy(*CELL).agg(F.count(F.lit(1)).alias(name))
     blocks = lambda name: F.ceil(F.col(name) / BLOCK_ROWS).cast("int")
-    load = rows(left, "_left").join(rows(right, "_right"), CELL)
-    pairs = load.agg(F.sum(F.col("_left").cast("double") * F.col("_right"))).first()[0] or 0.0
-    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / TASK_PAIRS))
     small = broadcast_if_small(right)
+    if small is not right and searched is not None:
+        return left.join(small, CELL)
+    load = rows(left if searched is None else searched, "_left").join(rows(right, "_right"), CELL)
+    size = load.agg(F.sum(F.col("_left").cast("double") * F.col("_right")).alias("pairs"), F.sum("_left").alias("rows")).first()
+    needed = max((size.pairs or 0) / TASK_PAIRS, (size.rows or 0) / TASK_ROWS)
+    tasks = max(left.sparkSession.sparkContext.defaultParallelism, math.ceil(needed))
     if small is not right:
-        return left.repartition(tasks, F.xxhash64(*left.columns)).join(small, CELL)
+        return left.repartition(tasks, *left.columns).join(small, CELL)
     crowded = load.where(F.greatest("_left", "_right") > BLOCK_ROWS).select(*CELL, blocks("_left").alias("_m"), blocks("_right").alias("_n"))
 
     def dealt(df: DataFrame, own: str, of: str, other: str, others: str) -> DataFrame:
@@ -132,8 +140,17 @@ def same_cell(left: DataFrame, right: DataFrame) -> DataFrame:
     return dealt(left, "_i", "_m", "_j", "_n").join(dealt(right, "_j", "_n", "_i", "_m"), [*CELL, "_i", "_j"]).drop("_i", "_j")
 
 
-def places_in_reach(located: DataFrame, markers: DataFrame, km: float) -> DataFrame:
-    """``located`` (with ``lat, lng``) and every place within ``km``: grid-cell equi-join, then the exact haversine test."""
+def in_cells(located: DataFrame, km: float) -> DataFrame:
+    """``located`` (with ``lat, lng``) and the grid cell of each row."""
+    cell_lat, cell_lng = probe_cell(F.col("lat"), F.col("lng"), km)
+    return located.select("*", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng"))
+
+
+def places_in_reach(located: DataFrame, markers: DataFrame, km: float, searched: DataFrame | None = None) -> DataFrame:
+    """``located`` (from ``in_cells``) and every place within ``km``: grid-cell equi-join, then the exact haversine test.
+
+    ``searched`` are the rows of an earlier search that found ``located``, if there was one.
+    """
     cells = place_cells(
         markers.select(
             "place_id", "kind", "title", "latlng", F.col("lat").alias("p_lat"), F.col("lng").alias("p_lng"),
@@ -141,41 +158,47 @@ def places_in_reach(located: DataFrame, markers: DataFrame, km: float) -> DataFr
         ),
         km,
     ).drop("lat", "lng")
-    cell_lat, cell_lng = probe_cell(F.col("lat"), F.col("lng"), km)
     angle = geo.central_angle(F.col("lat"), F.col("lng"), F.col("p_lat"), F.col("p_lng"))
     return (
-        same_cell(located.select("*", cell_lat.alias("cell_lat"), cell_lng.alias("cell_lng")), cells)
+        same_cell(located, cells, searched)
         .withColumn("_angle", angle)
         .where(F.col("_angle") <= geo.radius_angle(km))
         .select(*located.columns, "place_id", "kind", "title", "latlng", geo.angle_to_km(F.col("_angle")).alias("distance_km"))
     )
 
 
+def positions(resolved: DataFrame, km: float) -> DataFrame:
+    """Each different position of the lookups, with its grid cell."""
+    return in_cells(resolved.select("lat", "lng").distinct(), km)
+
+
 def near_positions(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
     """All places within ``km`` of each different position, for reports that need no single lookups.
 
     Very many lookups share a position (all that fell back to the home centre do), so each position is matched once.
     """
-    return places_in_reach(resolved.select("lat", "lng").distinct(), markers, km)
+    return places_in_reach(positions(resolved, km), markers, km)
 
 
 def radius_join(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
     """All (lookup, place) pairs within ``km``; lookups stay spread by their id, also those with the same position."""
-    return places_in_reach(resolved.select("probe_id", "user_nb", "lat", "lng"), markers, km).drop("lat", "lng")
+    lookups = in_cells(resolved.select("probe_id", "user_nb", "lat", "lng"), km)
+    return places_in_reach(lookups, markers, km).drop("lat", "lng", *CELL)
 
 
 def nearest_places(resolved: DataFrame, markers: DataFrame, km: float = geo.DEFAULT_KM) -> DataFrame:
     """The nearest place of each kind per lookup, ties by place id.
 
     The least distance of each position is a plain number, which every task keeps while it compares. A second search then
-    finds only the places at that distance.
+    finds only the places at that distance. Positions are dealt to tasks with their cells, so grouping by both leaves them
+    there from the first search to the choice.
     """
-    least = near_positions(resolved, markers, km).groupBy("lat", "lng", "kind").agg(F.min("distance_km").alias("least"))
-    tied = places_in_reach(least.withColumnRenamed("kind", "nearest_kind"), markers, km).where(
+    spot = ["lat", "lng", *CELL]
+    least = near_positions(resolved, markers, km).groupBy(*spot, "kind").agg(F.min("distance_km").alias("least"))
+    tied = places_in_reach(least.withColumnRenamed("kind", "nearest_kind"), markers, km, positions(resolved, km)).where(
         (F.col("kind") == F.col("nearest_kind")) & (F.col("distance_km") == F.col("least"))
     )
-    picked = pick_one(tied.select("lat", "lng", "kind", "distance_km", "place_id"), ["lat", "lng", "kind"],
-                      ["distance_km", "place_id"])
+    picked = pick_one(tied.select(*spot, "kind", "distance_km", "place_id"), [*spot, "kind"], ["distance_km", "place_id"])
     return resolved.join(picked, ["lat", "lng"]).select("probe_id", "kind", "place_id", "distance_km")
 
 

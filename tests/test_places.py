@@ -124,3 +124,26 @@ def test_reports_equal_a_count_of_all_pairs(spark, monkeypatch):
     }
     got = ops.nearest_places(resolved, markers).collect()
     assert {(r.probe_id, r.kind): (r.distance_km, r.place_id) for r in got} == nearest and len(got) == len(nearest)
+
+
+def test_nearest_places_deals_positions_out_once(spark):
+    resolved, markers = _crowd(spark, 60, 40)
+    plan = ops.nearest_places(resolved, markers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert plan.count("ENSURE_REQUIREMENTS") == 3  # tells apart the positions and, for each search, the cells of places
+
+
+def test_nearest_places_with_repeated_and_incomplete_rows(spark, monkeypatch):
+    # Made-up rows: a lookup that comes twice, one without an id, one out of reach, places that come twice or have no kind.
+    resolved = spark.createDataFrame(
+        [(1, 0.0, 10.0), (1, 0.0, 10.0), (None, -0.0, 10.0), (2, 50.0, 50.0), (3, 0.0, 10.05)], "probe_id long, lat double, lng double"
+    )
+    places = [("b", "shop", 0.01, 10.0), ("a", "shop", -0.01, 10.0), ("a", "shop", -0.01, 10.0), ("c", None, 0.0, 10.0), ("d", "box", 0.0, 10.06)]
+    markers = spark.createDataFrame(places, "place_id string, kind string, lat double, lng double").select(
+        "*", F.col("place_id").alias("title"), F.array("lat", "lng").alias("latlng")
+    )
+    expected = sorted([("1", "a"), ("1", "a"), ("None", "a"), ("1", "d"), ("1", "d"), ("None", "d"), ("3", "a"), ("3", "d")])
+    found = lambda: sorted((str(r.probe_id), r.place_id) for r in ops.nearest_places(resolved, markers).collect())
+    assert found() == expected
+    monkeypatch.setattr(ops, "broadcast_if_small", lambda df: df)
+    assert found() == expected
