search_catalog: rank only texts that can be among the best rows

Symptom: Ranking the candidates of searches spilled to disk.
Evidence: Every scored text was sorted, and up to 30 a task and search went on to the final ranking: 8.9 million rows over 200,000 searches and 474,000 listings. With 1 GB of heap the ranking spilled 654 MB of memory, 50 MB on disk, and one task peaked at 201 MB.
Fix: The index already gives each search a score that its best rows surely reach. Texts below it are now dropped as soon as they are scored, before any sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1320 -> 898 s, shuffle 2.87 -> 2.72 GB, spill 1.66 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 3760 -> 873 MB; at 6 GB of input CPU 5033 -> 3578 s, shuffle 24.35 -> 16.46 GB, spill 18.50 -> 9.65 GB, read 2.13 -> 2.13 GB, longest task 66 -> 58 s, peak JVM execution memory of a task 3599 -> 2923 MB; with hot keys, at 1 GB of input CPU 1179 -> 927 s, shuffle 2.87 -> 2.72 GB, spill 1.66 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 36 -> 24 s, peak JVM execution memory of a task 3760 -> 839 MB.

@@ -113,21 +113,29 @@ def read_index(spark: SparkSession, path: str) -> SearchIndex | None:
 
 
 def reachable_levels(term_sets: DataFrame, index: SearchIndex) -> DataFrame:
-    """``qkey, field, term, level, held``: the levels whose texts may be among the best rows of a term set, and their rows.
+    """``qkey, field, term, level, held, goal``: the levels whose texts may be among the best rows of a term set, and their rows.
 
-    A text with a score of ``goal`` or more has, for each of its terms, at least the weight that is missing when all
-    other terms add their largest one.
+    The best rows all score ``goal`` or more. A text that does has, for each of its terms, at least the weight that is missing
+    when all other terms add their largest one.
     """
     wanted = term_sets.select("qkey", F.explode("terms").alias("term")).distinct().join(index.terms, "term")
-    goal = F.max("reached").over(Window.partitionBy("qkey"))
-    others = F.sum("top").over(Window.partitionBy("qkey", "field")) - F.col("top")
     slack = 10 ** -(SCORE_DIGITS - 1)  # scores that are equal once rounded stay together
-    needed = wanted.select("qkey", "field", "term", (goal - others - slack).alias("least"))
+    goal = F.max("reached").over(Window.partitionBy("qkey")) - slack
+    others = F.sum("top").over(Window.partitionBy("qkey", "field")) - F.col("top")
+    needed = wanted.select("qkey", "field", "term", goal.alias("goal"), (goal - others).alias("least"))
     return needed.join(index.levels, ["field", "term"]).where(F.col("top") >= F.col("least")).select(
-        "qkey", "field", "term", "level", F.col("n").alias("held")
+        "qkey", "field", "term", "level", F.col("n").alias("held"), "goal"
     )
 
 
+def scored_texts(levels: DataFrame, index: SearchIndex, parts: int) -> DataFrame:
+    """``qkey, field, text, n, score`` of the texts in ``levels`` that reach the goal of their search; others are never ranked."""
+    hits = spread(index.postings).join(levels, ["field", "term", "level"]).select("qkey", "field", "text", "w", "n", "goal")
+    return hits.repartition(parts, "qkey", "field", "text").groupBy("qkey", "field", "text").agg(
+        F.max("n").alias("n"), F.sum("w").alias("score"), F.max("goal").alias("goal")
+    ).where(F.col("score") >= F.col("goal")).drop("goal")
+
+
 def top_hits(scored: DataFrame, keys: list[str], row: str, k: int) -> DataFrame:
     """The ``k`` best per ``keys`` by rounded score, ties by ``row``; trimmed before shuffles."""
     w = Window.partitionBy(*keys).orderBy(F.round("score", SCORE_DIGITS).desc(), row)
@@ -149,10 +157,6 @@ def best_rows(term_sets: DataFrame, index: SearchIndex, k: int = TOP_K) -> DataF
     levels = reachable_levels(term_sets, index)
     held = levels.agg(F.sum("held")).first()[0] or 0
     parts = max(levels.sparkSession.sparkContext.defaultParallelism, held // CANDIDATES_PER_TASK + 1)
-    hits = spread(index.postings).join(levels, ["field", "term", "level"]).select("qkey", "field", "text", "w", "n")
-    scored = hits.repartition(parts, "qkey", "field", "text").groupBy("qkey", "field", "text").agg(
-        F.sum("w").alias("score"), F.max("n").alias("n")
-    )
-    texts = needed_texts(top_hits(scored, ["qkey", "field"], "text", k), k)
+    texts = needed_texts(top_hits(scored_texts(levels, index, parts), ["qkey", "field"], "text", k), k)
     rows = texts.join(index.rows, ["field", "text"]).select("qkey", "score", F.explode("first").alias("doc"))
     return top_hits(rows.repartition(parts, "qkey").groupBy("qkey", "doc").agg(F.max("score").alias("score")), ["qkey"], "doc", k)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ecoshelf.functions.text import tokens
 from ecoshelf.operators import search as ops
 from ecoshelf.operators import search_index
-from ecoshelf.operators.search_index import best_rows, read_index, reachable_levels, weighted_texts, write_index
+from ecoshelf.operators.search_index import best_rows, read_index, reachable_levels, scored_texts, weighted_texts, write_index
 from ecoshelf.plans import search as jobs
 from ecoshelf.plans.sqltext import compose
 from tests.conftest import assert_same_rows, duck_over
@@ -97,3 +97,14 @@ def test_search_deals_candidates_by_their_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(search_index, "CANDIDATES_PER_TASK", 10)
     spread_out = best_rows(term_sets, index, 9)
     assert spread_out.rdd.getNumPartitions() > 40 and as_rows(spread_out) == whole and len(whole) == 36
+
+
+def test_texts_below_the_goal_of_a_search_are_not_ranked(spark, tmp_path):
+    # Made-up rows: "tea" is rare, "water" is in every title, so titles with both beat all others.
+    catalog = spark.createDataFrame([(str(i), f"water {'tea' if i < 12 else 'x'} {i}", None) for i in range(200)], "id string, title string, volume string")
+    index = write_index(spark, catalog, str(tmp_path), k=5)
+    term_sets = spark.createDataFrame([("both", ["tea", "water"]), ("few", ["7", "water"]), ("one", ["199"])], "qkey string, terms array<string>")
+    ranked = scored_texts(reachable_levels(term_sets, index), index, 3).groupBy("qkey").count()
+    assert {r["qkey"]: r["count"] for r in ranked.collect()} == {"both": 12, "few": 200, "one": 1}
+    found = best_rows(term_sets, index, 5).groupBy("qkey").count()
+    assert {r["qkey"]: r["count"] for r in found.collect()} == {"both": 5, "few": 5, "one": 1}
