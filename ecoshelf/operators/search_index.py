streaming_search: score each search's texts together, in smaller tasks

Symptom: A long batch of searches spilled to disk while its hits were ranked.
Evidence: The texts of every search were spread over all scoring tasks, so each task passed on up to 30 rows for each search: 2.7 million rows, over 200,000 searches and 474,000 listings. Four tasks found all 27 million candidates.
Fix: A search's texts are scored in blocks of about 10,000, mostly one for a search. A task takes half as many candidates as before, and the join that finds them is spread by their number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1895 -> 921 s, shuffle 2.87 -> 2.72 GB, spill 1.66 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 59 -> 20 s, peak JVM execution memory of a task 3760 -> 873 MB; at 6 GB of input CPU 7283 -> 3452 s, shuffle 24.34 -> 16.46 GB, spill 18.50 -> 9.60 GB, read 2.92 -> 2.92 GB, longest task 95 -> 43 s, peak JVM execution memory of a task 2593 -> 1783 MB; with hot keys, at 1 GB of input CPU 1898 -> 1022 s, shuffle 2.87 -> 2.72 GB, spill 1.66 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 61 -> 50 s, peak JVM execution memory of a task 3760 -> 839 MB.

@@ -24,7 +24,8 @@ B = 0.75
 TOP_K = 30
 SCORE_DIGITS = 6
 LEVELS_PER_POINT = 10
-CANDIDATES_PER_TASK = 1_000_000
+CANDIDATES_PER_TASK = 500_000  # that a task finds, and that a task scores, about
+CANDIDATES_PER_BLOCK = 10_000  # of one field of a search, which are scored and first ranked in the same task
 
 
 class SearchIndex(NamedTuple):
@@ -129,11 +130,21 @@ def reachable_levels(term_sets: DataFrame, index: SearchIndex) -> DataFrame:
 
 
 def scored_texts(levels: DataFrame, index: SearchIndex, parts: int) -> DataFrame:
-    """``qkey, field, text, n, score`` of the texts in ``levels`` that reach the goal of their search; others are never ranked."""
-    hits = spread(index.postings).join(levels, ["field", "term", "level"]).select("qkey", "field", "text", "w", "n", "goal")
-    return hits.repartition(parts, "qkey", "field", "text").groupBy("qkey", "field", "text").agg(
+    """``qkey, field, text, n, score`` of the texts in ``levels`` that reach the goal of their search; others are never ranked.
+
+    Each search is dealt out in blocks of its texts. Most searches have one, so the task that scores it can keep just the best;
+    searches with very many candidates still go to many tasks. Small tables of terms can lead to very many candidates, so the
+    join that finds them is spread by their number too.
+    """
+    held = F.sum("held").over(Window.partitionBy("qkey", "field"))
+    sized = levels.withColumn("blocks", F.ceil(held / CANDIDATES_PER_BLOCK))
+    by_level = ["field", "term", "level"]
+    hits = spread(index.postings).repartition(parts, *by_level).join(sized.repartition(parts, *by_level), by_level).select(
+        "qkey", "field", F.pmod(F.xxhash64("text"), "blocks").alias("block"), "text", "w", "n", "goal"
+    )
+    return hits.repartition(parts, "qkey", "field", "block").groupBy("qkey", "field", "block", "text").agg(
         F.max("n").alias("n"), F.sum("w").alias("score"), F.max("goal").alias("goal")
-    ).where(F.col("score") >= F.col("goal")).drop("goal")
+    ).where(F.col("score") >= F.col("goal")).drop("goal", "block")
 
 
 def top_hits(scored: DataFrame, keys: list[str], row: str, k: int) -> DataFrame:

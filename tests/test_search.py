@@ -108,3 +108,21 @@ def test_texts_below_the_goal_of_a_search_are_not_ranked(spark, tmp_path):
     assert {r["qkey"]: r["count"] for r in ranked.collect()} == {"both": 12, "few": 200, "one": 1}
     found = best_rows(term_sets, index, 5).groupBy("qkey").count()
     assert {r["qkey"]: r["count"] for r in found.collect()} == {"both": 5, "few": 5, "one": 1}
+
+
+def test_texts_of_a_search_are_scored_together_unless_too_many(spark, tmp_path, monkeypatch):
+    # Made-up rows: every title holds "water".
+    catalog = spark.createDataFrame([(str(i), f"water {i % 9} {i}", None) for i in range(300)], "id string, title string, volume string")
+    index = write_index(spark, catalog, str(tmp_path), k=5)
+    term_sets = spark.createDataFrame([(t, t.split()) for t in ("water", "3 water", "7")], "qkey string, terms array<string>")
+    levels = reachable_levels(term_sets, index)
+
+    def tasks():
+        found = scored_texts(levels, index, 20).select("qkey", "text", F.spark_partition_id().alias("task"))
+        return {r["qkey"]: (r.texts, r.tasks) for r in found.groupBy("qkey").agg(F.count("text").alias("texts"), F.countDistinct("task").alias("tasks")).collect()}
+
+    together = tasks()
+    assert {t for _, t in together.values()} == {1}
+    monkeypatch.setattr(search_index, "CANDIDATES_PER_BLOCK", 20)
+    apart = tasks()
+    assert apart["water"][1] > 5 and {q: n for q, (n, _) in apart.items()} == {q: n for q, (n, _) in together.items()}
